@@ -38,14 +38,14 @@ def _count_features(pred) -> F.Column:
     return sum((F.when(pred(F.col(f)), 1).otherwise(0) for f in FEATURES), F.lit(0)).cast("int")
 
 
-def invalid_event_report(collisions: DataFrame) -> DataFrame:
-    """Every current event that fails a validity check, one row per failed check.
+def invalid_checks(cur: DataFrame) -> DataFrame:
+    """Failed validity checks of current rows (event_id, run_id, ingested_at, label, f1..f28).
 
     Reasons: label_null, label_out_of_domain, feature_null, feature_nan,
     feature_infinite and feature_overflow (finite but beyond single precision).
     ``bad_features`` counts the features failing that check (0 for label reasons).
+    A row passing every check is exactly a :func:`valid_event` row.
     """
-    cur = current_rows(collisions.select("event_id", "run_id", "ingested_at", LABEL, *FEATURES))
     label = F.col(LABEL)
     inf = F.lit(float("inf"))
     counts = {
@@ -73,6 +73,12 @@ def invalid_event_report(collisions: DataFrame) -> DataFrame:
     )
 
 
+def invalid_event_report(collisions: DataFrame) -> DataFrame:
+    """Every current event that fails a validity check, one row per failed check."""
+    cur = current_rows(collisions.select("event_id", "run_id", "ingested_at", LABEL, *FEATURES))
+    return invalid_checks(cur)
+
+
 def clean_feature_arrays(collisions: DataFrame) -> DataFrame:
     """Each current event's label truncated to int and its cleaned single-precision features."""
     from colliderml.functions import clean_feature_array

@@ -289,3 +289,19 @@ def population_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = scaling.population_moments(rows.where(F.col("split") == "train"))
     cols = scaling.standardize_population_columns(moments)
     return rows.select("event_id", "split", F.array(*cols).alias("scaled"))
+
+
+def _population_sql() -> str:
+    from colliderml.plans.sql_text import keyed_uniform_sql
+
+    stats = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)
+    values = ", ".join(f"({f} - m_{f}) / (CASE WHEN s_{f} = 0 THEN 1.0 ELSE s_{f} END)" for f in FEATURES)
+    return (
+        f"WITH v AS (SELECT *, CASE WHEN {keyed_uniform_sql('42')} < 0.8 THEN 'train' ELSE 'test' END AS split "
+        f"FROM ({VALID_CURRENT})), m AS (SELECT {stats} FROM v WHERE split = 'train') "
+        f"SELECT event_id, split, [{values}] AS scaled FROM v, m"
+    )
+
+
+# Population-deviation scaling fitted on train; a zero deviation uses a divisor of 1.
+POPULATION_STANDARDIZED_SQL = _population_sql()
