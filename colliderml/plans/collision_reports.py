@@ -305,3 +305,10 @@ def _population_sql() -> str:
 
 # Population-deviation scaling fitted on train; a zero deviation uses a divisor of 1.
 POPULATION_STANDARDIZED_SQL = _population_sql()
+
+
+# Nulls per column of collisions.
+COLLISION_NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS {c}"
+    for c in ["event_id", "run_id", "recorded_at", "ingested_at", *NUMERIC_COLUMNS]
+) + " FROM collisions"

@@ -67,3 +67,20 @@ def partitioned_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     coll = read_table(spark, data_dir, "collisions")
     path = write_partitioned(coll, f"{work_dir(spark, 'partitioned')}/collisions", by=LABEL)
     return read_partitioned(spark, path, coll.schema, by=LABEL)
+
+
+def _ingested_sql() -> str:
+    from colliderml.plans.csv_reports import PARSED_CSV_LINES_SQL
+
+    return f"SELECT {', '.join(NUMERIC_COLUMNS)} FROM ({PARSED_CSV_LINES_SQL})"
+
+
+# Ingested rows equal the parsed non-blank lines without their file position.
+INGESTED_LINES_SQL = _ingested_sql()
+
+# The partitioned copy holds every row with label moved to the end.
+PARTITIONED_COLLISIONS_SQL = (
+    "SELECT event_id, run_id, recorded_at, ingested_at, "
+    + ", ".join(f"f{i}" for i in range(1, 29))
+    + ", label FROM collisions"
+)

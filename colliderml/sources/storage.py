@@ -15,8 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints; raises when none is configured.
+
+    The configured ``spark.checkpoint.dir`` is preferred over the context's
+    checkpoint folder, which Spark suffixes with a per-application id: stage
+    outputs must be found again by a restarted application.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs "
@@ -99,3 +104,17 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a table folder as is, a single file as a one-file glob.
+
+    The stream source watches folders; for a table stored as one file, the
+    glob ``<parent>/<name with its last character in brackets>`` matches just
+    that file while letting the source treat the parent as its folder.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    trimmed = path.rstrip("/")
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
