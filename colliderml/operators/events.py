@@ -14,17 +14,18 @@ from colliderml.functions import FEATURES, FLOAT32_MAX, LABEL, valid_event
 
 
 def current_rows(df: DataFrame, key: str = "event_id", order: str = "ingested_at") -> DataFrame:
-    """One row per ``key``: the values of its row with the greatest ``order``.
-
-    Planned as a hash aggregation of ``max_by`` per column, so every map task
-    first reduces its own deliveries of an event to one row before the
-    shuffle. A hot event with millions of re-sent copies costs one row per
-    task, not a skewed reducer. Select only the columns you need first; the
-    scan is pruned to them.
+    """One row per ``key``: its row with the greatest ``order``.
+
+    Planned as one aggregation of ``max(struct(order, ...))`` with a map-side
+    partial step, so every map task first reduces its own deliveries of an
+    event to one row before the shuffle: a hot event with millions of re-sent
+    copies costs one row per task, not a skewed reducer. Rows tied on ``order``
+    are identical copies, so which one wins does not matter. Select only the
+    columns you need first; the scan is pruned to them.
     """
     others = [c for c in df.columns if c not in (key, order)]
-    aggs = [F.max(order).alias(order)] + [F.max_by(c, order).alias(c) for c in others]
-    return df.groupBy(key).agg(*aggs).select(*df.columns)
+    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
+    return df.groupBy(key).agg(latest).select(key, "_latest.*").select(*df.columns)
 
 
 def valid_current_events(collisions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
