@@ -107,14 +107,14 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a table folder as is, a single file as a one-file glob.
+    """A path the file stream source accepts: folders and globs as they are, a single file as a one-file glob.
 
     The stream source watches folders; for a table stored as one file, the
     glob ``<parent>/<name with its last character in brackets>`` matches just
     that file while letting the source treat the parent as its folder.
     """
     fs, p = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return path
     trimmed = path.rstrip("/")
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
