@@ -57,6 +57,8 @@ def bucketize_scores(counts: DataFrame, score: str, num_buckets: int | None = No
     probs = [i / b for i in range(1, b)]
     bounds = counts.approxQuantile(score, probs, 1.0 / (4.0 * b))
     inner = sorted({float(x) for x in bounds if x is not None and not math.isnan(x) and not math.isinf(x)})
+    if not inner:
+        return counts.withColumn(out, F.lit(0.0))
     splits = [-INF, *inner, INF]
     return Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep").transform(counts)
 

@@ -47,12 +47,9 @@ def sampled_baseline(spark: SparkSession, data_dir: str, fraction: float = 0.02,
             F.lit(0).alias("_g"), LABEL, ranking.finite_or_zero(margin).alias("score"),
             F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
         )
-        auc = ranking.exact_auc(scored, ["_g"]).select("_g", "auc")
-        m = metrics.classification_metrics(scored, ["_g"]).select("_g", "accuracy", F.col("positive_f1").alias("f1_positive"))
-        counts = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(
-            test.agg(F.count(F.lit(1)).alias("test_rows"))
-        )
-        row = counts.crossJoin(auc.join(m, "_g")).first()
+        auc_row = ranking.exact_auc(scored, ["_g"]).first()
+        metric_row = metrics.classification_metrics(scored, ["_g"]).first()
+        train_rows, test_rows = train.count(), test.count()
     finally:
         train.unpersist()
         test.unpersist()
@@ -61,6 +58,7 @@ def sampled_baseline(spark: SparkSession, data_dir: str, fraction: float = 0.02,
         StructField("auc", DoubleType()), StructField("accuracy", DoubleType()),
         StructField("f1_positive", DoubleType()), StructField("fit_seconds", DoubleType()),
     ])
-    return spark.createDataFrame(
-        [(row["train_rows"], row["test_rows"], row["auc"], row["accuracy"], row["f1_positive"], float(seconds))], schema
-    )
+    auc = auc_row["auc"] if auc_row else None
+    accuracy = metric_row["accuracy"] if metric_row else None
+    f1_positive = metric_row["positive_f1"] if metric_row else None
+    return spark.createDataFrame([(train_rows, test_rows, auc, accuracy, f1_positive, float(seconds))], schema)
