@@ -312,3 +312,20 @@ COLLISION_NULL_COUNTS_SQL = "SELECT " + ", ".join(
     f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS {c}"
     for c in ["event_id", "run_id", "recorded_at", "ingested_at", *NUMERIC_COLUMNS]
 ) + " FROM collisions"
+
+
+def quarantine_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and quarantine reason: events failing that check and their failing features in total.
+
+    Points at detector runs or feeds that produce bad deliveries.
+    """
+    report = events.invalid_event_report(_collisions(spark, data_dir))
+    return report.groupBy("run_id", "reason").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("bad_features").cast("bigint").alias("bad_features")
+    )
+
+
+QUARANTINE_BY_RUN_SQL = f"""
+SELECT run_id, reason, count(*)::BIGINT AS events, sum(bad_features)::BIGINT AS bad_features
+FROM ({QUARANTINED_EVENTS_SQL}) GROUP BY run_id, reason
+"""

@@ -211,3 +211,25 @@ def score_consistency_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows failing a check: bad array length, improper probabilities, prediction mismatch."""
     rows = scores.distinct_scores(_scores(spark, data_dir), "raw_prediction", "probability", "prediction")
     return rows.select("event_id", "model_name", F.explode(metrics.score_problems()).alias("problem"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+    """Per model and tenth of class-1 probability: rows, mean predicted probability and observed signal rate.
+
+    A calibrated model has signal_rate close to mean_probability in every bucket.
+    """
+    rows = _evaluation_rows(spark, data_dir, scores.class1_probability().alias("p1"))
+    rows = rows.where(F.col("p1").isNotNull() & ~F.isnan("p1"))
+    return rows.groupBy("model_name", metrics.probability_buckets(F.col("p1"), buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("p1").alias("mean_probability"), F.avg("label").alias("signal_rate")
+    )
+
+
+SCORE_CALIBRATION_SQL = """
+SELECT model_name, CAST(CASE WHEN p1 = 1.0 THEN 9 ELSE floor(10 * p1) END AS INTEGER) AS bucket,
+       count(*)::BIGINT AS rows, avg(p1) AS mean_probability, avg(label) AS signal_rate
+FROM (SELECT event_id, model_name, label, probability[2] AS p1
+      FROM (SELECT * FROM model_scores QUALIFY row_number() OVER (PARTITION BY event_id, model_name) = 1))
+WHERE label IN (0, 1) AND p1 IS NOT NULL AND NOT isnan(p1)
+GROUP BY ALL
+"""

@@ -31,10 +31,12 @@ def write_parquet(df: DataFrame, path: str) -> str:
 def write_partitioned(df: DataFrame, path: str, by: str = "label") -> str:
     """Replace a table with one directory per value of ``by``; nulls go to the default partition.
 
-    Rows are first clustered by the partition value so each task writes few
-    files per directory instead of one file per value it happens to hold.
+    Rows are clustered by the partition value with a rebalance hint, so each
+    task writes few files per directory, and adaptive execution splits a
+    value holding a large share of the rows over several writers instead of
+    sending it to a single task.
     """
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
     return path
 
 
