@@ -28,10 +28,11 @@ def evaluation_rows(scores: DataFrame, *extra) -> DataFrame:
 
     ``score`` is element 1 of the raw score vector with NaN and infinities
     replaced by 0.
+    Copies of a row share their label, so the label filter runs before the
+    dedup and the shuffle carries only rows that will be evaluated.
     """
     score = finite_or_zero(F.get(F.col("raw_prediction"), 1)).alias("score")
-    rows = distinct_scores(scores, "label", "prediction", score, *extra)
-    return rows.where(valid_label("label"))
+    return distinct_scores(scores.where(valid_label("label")), "label", "prediction", score, *extra)
 
 
 def class1_probability(col: str = "probability") -> F.Column:

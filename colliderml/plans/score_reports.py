@@ -143,9 +143,9 @@ FROM ({_METRICS_SQL}) m LEFT JOIN ({SCORE_EXACT_AUC_SQL}) a USING (model_name)
 
 def score_top_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per model, the ``n`` events with the highest class-1 probability (ties to smaller event_id)."""
-    rows = scores.distinct_scores(
-        _scores(spark, data_dir), scores.class1_probability().alias("prob_class1"), "label"
-    ).where(~F.isnan("prob_class1") & F.col("prob_class1").isNotNull())
+    p1 = scores.class1_probability()
+    kept = _scores(spark, data_dir).where(p1.isNotNull() & ~F.isnan(p1))
+    rows = scores.distinct_scores(kept, p1.alias("prob_class1"), "label")
     top = metrics.top_per_group(rows, GROUP, [F.col("prob_class1").desc(), F.col("event_id").asc()], n)
     return top.select("model_name", F.col("position").cast("int"), "event_id", "prob_class1", "label")
 
@@ -233,3 +233,17 @@ FROM (SELECT event_id, model_name, label, probability[2] AS p1
 WHERE label IN (0, 1) AND p1 IS NOT NULL AND NOT isnan(p1)
 GROUP BY ALL
 """
+
+
+SCORE_CONSISTENCY_PROBLEMS_SQL = """
+WITH r AS (SELECT * FROM model_scores QUALIFY row_number() OVER (PARTITION BY event_id, model_name) = 1)
+SELECT event_id, model_name, 'bad_length' AS problem FROM r WHERE len(raw_prediction) <> 2 OR len(probability) <> 2
+UNION ALL
+SELECT event_id, model_name, 'bad_probability' FROM r
+WHERE len(list_filter(probability, lambda x: x IS NULL OR isnan(x) OR x < 0 OR x > 1)) > 0
+   OR abs(list_sum(probability) - 1) > 1e-9
+UNION ALL
+SELECT event_id, model_name, 'prediction_mismatch' FROM r
+WHERE prediction IS DISTINCT FROM (CASE WHEN probability[2] IS NOT NULL AND NOT isnan(probability[2])
+                                        AND probability[2] > 0.5 THEN 1.0 ELSE 0.0 END)
+"""

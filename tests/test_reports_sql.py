@@ -30,6 +30,7 @@ CASES = [
     (cr.population_standardized, cr.POPULATION_STANDARDIZED_SQL),
     (cr.quarantine_by_run, cr.QUARANTINE_BY_RUN_SQL),
     (sr.score_calibration, sr.SCORE_CALIBRATION_SQL),
+    (sr.score_consistency_problems, sr.SCORE_CONSISTENCY_PROBLEMS_SQL),
     (csv_reports.parsed_csv_lines, csv_reports.PARSED_CSV_LINES_SQL),
     (csv_reports.csv_file_problems, csv_reports.CSV_FILE_PROBLEMS_SQL),
     (sr.score_confusion_matrix, sr.SCORE_CONFUSION_MATRIX_SQL),
