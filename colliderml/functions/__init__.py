@@ -7,6 +7,10 @@ from colliderml.functions.columns import (
     NUMERIC_COLUMNS,
     clean_feature,
     clean_feature_array,
+    clip,
+    narrow_to_float,
+    replace_non_finite,
+    vector_to_list,
     in_float32_range,
     keyed_uniform,
     valid_event,
@@ -21,6 +25,10 @@ __all__ = [
     "NUMERIC_COLUMNS",
     "clean_feature",
     "clean_feature_array",
+    "clip",
+    "narrow_to_float",
+    "replace_non_finite",
+    "vector_to_list",
     "in_float32_range",
     "keyed_uniform",
     "valid_event",

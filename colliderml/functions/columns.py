@@ -51,15 +51,38 @@ def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
 
 
+def narrow_to_float(c: str | Column) -> Column:
+    """Round to single precision; values beyond its range become infinity of their sign."""
+    return _col(c).cast("float")
+
+
+def replace_non_finite(c: str | Column, value: float = 0.0) -> Column:
+    """NaN and both infinities become ``value``; null stays null."""
+    x = _col(c)
+    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(value)).otherwise(x)
+
+
+def clip(c: str | Column, lo: float = -10.0, hi: float = 10.0) -> Column:
+    """Clamp to [lo, hi]; null stays null (a bare least/greatest would turn null into a bound)."""
+    x = _col(c)
+    return F.when(x.isNull(), x).otherwise(F.least(F.greatest(x, F.lit(lo).cast("float")), F.lit(hi).cast("float")))
+
+
 def clean_feature(c: str | Column, lo: float = -10.0, hi: float = 10.0) -> Column:
-    """Narrow to float (overflow becomes infinity), map NaN and infinities to 0, clip to [lo, hi].
+    """Narrow to float, then map NaN and infinities to 0, then clip to [lo, hi]; null stays null.
 
-    Null stays null; the order matters, so 1e39 ends as 0 rather than the clip bound.
+    The order matters: 1e39 overflows to infinity when narrowed and so ends as
+    0, not as the clip bound.
     """
-    x = _col(c).cast("float")
-    finite = F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(0.0).cast("float")).otherwise(x)
-    clipped = F.least(F.greatest(finite, F.lit(lo).cast("float")), F.lit(hi).cast("float"))
-    return F.when(x.isNull(), F.lit(None).cast("float")).otherwise(clipped)
+    return clip(replace_non_finite(narrow_to_float(c)), lo, hi)
+
+
+def vector_to_list(c: str | Column) -> Column:
+    """A dense or sparse ML vector as array<double>; null stays null."""
+    from pyspark.ml.functions import vector_to_array
+
+    x = _col(c)
+    return F.when(x.isNotNull(), vector_to_array(x))
 
 
 def clean_feature_array(features: list[str] = FEATURES) -> Column:

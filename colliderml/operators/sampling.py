@@ -57,3 +57,8 @@ def seeded_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame
 def seeded_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement with Spark's seeded generator."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def seeded_folds(df: DataFrame, k: int, seed: int = 42, out: str = "fold") -> DataFrame:
+    """Puts each row in one of k folds with Spark's seeded generator: floor(k * rand(seed))."""
+    return df.withColumn(out, F.floor(F.lit(float(k)) * F.rand(seed)).cast("int"))

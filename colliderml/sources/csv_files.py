@@ -117,3 +117,15 @@ def read_landed_csv(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()
     :func:`parse_lines`, so both paths agree on every field.
     """
     return type_text_columns(csv_reader(spark).csv(folder), keep)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, sep: str = ",") -> DataFrame:
+    """Read headerless CSV by position into ``schema``; double columns follow the field rule, bad fields are null."""
+    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = csv_reader(spark, text).option("sep", sep).csv(path)
+    cols = [
+        (parse_number_field(F.col(f.name)) if isinstance(f.dataType, DoubleType) else F.col(f.name).cast(f.dataType))
+        .alias(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)

@@ -64,3 +64,44 @@ def test_keyed_uniform_is_a_function_of_the_key(spark):
     assert df.orderBy("id").collect() == again.orderBy("id").collect()
     share = df.where("u < 0.8").count() / 2000
     assert 0.75 < share < 0.85
+
+
+def test_cleaning_steps_and_vector_lists(spark):
+    from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+    from pyspark.sql.types import StructField, StructType
+
+    from colliderml.functions import clip, narrow_to_float, replace_non_finite, vector_to_list
+
+    df = spark.createDataFrame([(float("nan"),), (None,), (11.0,)], "x double")
+    got = [tuple(r) for r in df.select(narrow_to_float("x"), replace_non_finite(narrow_to_float("x")),
+                                         clip(replace_non_finite(narrow_to_float("x")))).collect()]
+    assert math.isnan(got[0][0]) and got[0][1:] == (0.0, 0.0)
+    assert got[1] == (None, None, None)
+    assert got[2] == (11.0, 11.0, 10.0)
+    vecs = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),), (SparseVector(2, {1: 3.0}),), (None,)],
+                                 StructType([StructField("v", VectorUDT())]))
+    assert [r[0] for r in vecs.select(vector_to_list("v")).collect()] == [[1.0, 2.0], [0.0, 3.0], None]
+
+
+def test_read_csv_by_position(spark, scratch):
+    from colliderml.sources.csv_files import read_csv
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    path = f"{scratch}/dirty.csv"
+    with open(path, "w") as fh:  # made-up dirty file
+        fh.write("label,f1,f2\n1.0,abc,2.0\n0.0,3.0\n1.0,1.0,2.0,9.0\n\n,4.0,-Inf\n")
+    schema = StructType([StructField(c, DoubleType()) for c in ("label", "f1", "f2")])
+    got = [tuple(r) for r in read_csv(spark, path, schema).collect()]
+    assert got == [(None, None, None), (1.0, None, 2.0), (0.0, 3.0, None), (1.0, 1.0, 2.0), (None, 4.0, -math.inf)]
+
+
+def test_frame_helpers(spark):
+    from colliderml.operators import frames
+
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, 0.9)], "label double, f1 double, g double, f2 double")
+    assert frames.select_by_prefix(df, "f", before=("label",), after=("g",)).columns == ["label", "f1", "f2", "g"]
+    assert frames.cast_label(df, to="int").schema["label"].dataType.simpleString() == "int"
+    with frames.cached(df) as kept:
+        assert kept.is_cached
+    assert not df.is_cached
+    assert [r[0] for r in frames.top_rows(spark.range(100).toDF("x"), [F.col("x").desc()], 3).collect()] == [99, 98, 97]
