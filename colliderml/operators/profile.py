@@ -51,49 +51,46 @@ def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
 
 
-def _unpivot(wide: DataFrame, cols: list[str], stats: list[str]) -> DataFrame:
-    """Turn a one-row ``<col>__<stat>`` table into one row per column."""
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{s}").alias(s) for s in stats]) for c in cols
-    ]
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+def long_values(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "x",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (input row, column): ``keep`` columns, the column's name and its value.
+
+    Per-column statistics then become one small grouped aggregation keyed by
+    the column name instead of a single aggregate with hundreds of
+    expressions. The unpivot is pipelined inside the scan stage and every task
+    pre-aggregates to one row per column before the shuffle.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in cols]))
+    return df.select(*keep, pairs.alias("_p")).select(*keep, f"_p.{name}", f"_p.{value}")
 
 
 def non_finite_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: NaN, +inf, -inf and finite-but-beyond-float32 counts, in one pass."""
-    aggs = []
-    for c in cols:
-        x = F.col(c)
-        aggs += [
-            F.count(F.when(F.isnan(x), 1)).alias(f"{c}__nan_count"),
-            F.count(F.when(x == F.lit(INF), 1)).alias(f"{c}__pos_inf_count"),
-            F.count(F.when(x == F.lit(-INF), 1)).alias(f"{c}__neg_inf_count"),
-            F.count(
-                F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)) & (F.abs(x) > F.lit(FLOAT32_MAX)), 1)
-            ).alias(f"{c}__overflow_count"),
-        ]
-    stats = ["nan_count", "pos_inf_count", "neg_inf_count", "overflow_count"]
-    return _unpivot(df.agg(*aggs), cols, stats)
+    x = F.col("x")
+    return long_values(df, cols).groupBy("column_name").agg(
+        F.count(F.when(F.isnan(x), 1)).alias("nan_count"),
+        F.count(F.when(x == F.lit(INF), 1)).alias("pos_inf_count"),
+        F.count(F.when(x == F.lit(-INF), 1)).alias("neg_inf_count"),
+        F.count(F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)) & (F.abs(x) > F.lit(FLOAT32_MAX)), 1)).alias(
+            "overflow_count"
+        ),
+    )
 
 
 def data_quality_report(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per numeric column: null, NaN, infinite and finite counts, and min, max, mean of finite values."""
-    aggs = []
-    for c in cols:
-        x = F.col(c)
-        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
-        fx = F.when(finite, x)
-        aggs += [
-            F.count(F.when(x.isNull(), 1)).alias(f"{c}__null_count"),
-            F.count(F.when(F.isnan(x), 1)).alias(f"{c}__nan_count"),
-            F.count(F.when(F.abs(x) == F.lit(INF), 1)).alias(f"{c}__inf_count"),
-            F.count(fx).alias(f"{c}__finite_count"),
-            F.min(fx).alias(f"{c}__min_finite"),
-            F.max(fx).alias(f"{c}__max_finite"),
-            F.avg(fx).alias(f"{c}__mean_finite"),
-        ]
-    stats = ["null_count", "nan_count", "inf_count", "finite_count", "min_finite", "max_finite", "mean_finite"]
-    return _unpivot(df.agg(*aggs), cols, stats)
+    x = F.col("x")
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
+    fx = F.when(finite, x)
+    return long_values(df, cols).groupBy("column_name").agg(
+        F.count(F.when(x.isNull(), 1)).alias("null_count"),
+        F.count(F.when(F.isnan(x), 1)).alias("nan_count"),
+        F.count(F.when(F.abs(x) == F.lit(INF), 1)).alias("inf_count"),
+        F.count(fx).alias("finite_count"),
+        F.min(fx).alias("min_finite"),
+        F.max(fx).alias("max_finite"),
+        F.avg(fx).alias("mean_finite"),
+    )
 
 
 def duplicate_rows_summary(df: DataFrame, key: str = "event_id", version: str = "ingested_at") -> DataFrame:

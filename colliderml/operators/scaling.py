@@ -19,31 +19,28 @@ from colliderml.functions import FEATURES
 
 
 def feature_moments(df: DataFrame, features: list[str] = FEATURES, by: list[str] | None = None) -> DataFrame:
-    """Rows, mean and sample standard deviation per feature (and per ``by`` group), long format."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in features:
-        aggs += [F.avg(f).alias(f"{f}__mean"), F.stddev_samp(f).alias(f"{f}__stddev")]
+    """Rows, mean and sample standard deviation per feature (and per ``by`` group), one row each."""
+    from colliderml.operators.profile import long_values
+
     by = by or []
-    wide = df.groupBy(*by).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col("__rows").alias("rows"),
-            F.col(f"{f}__mean").alias("mean"),
-            F.col(f"{f}__stddev").alias("stddev"),
-        )
-        for f in features
-    ]
-    return wide.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*")
+    long = long_values(df, features, name="feature", keep=tuple(by))
+    return long.groupBy(*by, "feature").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
+    )
 
 
 def population_moments(df: DataFrame, features: list[str] = FEATURES) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation per feature, collected (two numbers per feature)."""
-    aggs = []
-    for f in features:
-        aggs += [F.avg(f).alias(f"{f}__mean"), F.stddev_pop(f).alias(f"{f}__sd")]
-    row = df.agg(*aggs).first()
-    return {f: (row[f"{f}__mean"], row[f"{f}__sd"]) for f in features}
+    from colliderml.operators.profile import long_values
+
+    rows = (
+        long_values(df, features, name="feature")
+        .groupBy("feature")
+        .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+        .collect()
+    )
+    found = {r["feature"]: (r["mean"], r["sd"]) for r in rows}
+    return {f: found.get(f, (None, None)) for f in features}
 
 
 def standardize_population_columns(moments: dict[str, tuple[float, float]],

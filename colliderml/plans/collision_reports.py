@@ -183,18 +183,11 @@ def valid_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     1 / accuracy), partial per task and merged after the shuffle.
     """
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBABILITIES])
-    wide = _valid_current(spark, data_dir).agg(
-        *[F.percentile_approx(f, probs, accuracy).alias(f) for f in FEATURES]
-    )
-    entries = [
-        F.struct(F.lit(f).alias("feature"), F.arrays_zip(probs.alias("probability"), F.col(f).alias("value")).alias("q"))
-        for f in FEATURES
-    ]
-    return (
-        wide.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.feature", F.explode("e.q").alias("q"))
-        .select("feature", F.col("q.probability").alias("probability"), F.col("q.value").alias("value"))
-    )
+    long = profile.long_values(_valid_current(spark, data_dir), FEATURES, name="feature")
+    per_feature = long.groupBy("feature").agg(F.percentile_approx("x", probs, accuracy).alias("values"))
+    return per_feature.select(
+        "feature", F.explode(F.arrays_zip(probs.alias("probability"), F.col("values").alias("value"))).alias("q")
+    ).select("feature", F.col("q.probability").alias("probability"), F.col("q.value").alias("value"))
 
 
 def _with_split(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:

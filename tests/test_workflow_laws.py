@@ -72,3 +72,17 @@ def test_workflow_resumes_after_a_stop(spark, sf_dir, scratch):
     assert all(0.0 <= v <= 1.0 for r in board for v in list(r)[1:])
     assert all(abs(r["recall"] - r["accuracy"]) < 1e-12 for r in board)
     assert stages.is_done(spark, f"{root}/export")
+
+
+def test_quantiles_are_within_the_rank_error(spark, sf_dir):
+    from colliderml.operators.events import valid_current_events
+
+    valid = valid_current_events(read_table(spark, sf_dir, "collisions")).toPandas()
+    n = len(valid)
+    got = collision_reports.valid_feature_quantiles(spark, sf_dir).collect()
+    assert len(got) == 28 * 5
+    for r in got:
+        x = valid[r["feature"]].to_numpy()
+        below, at_or_below = (x < r["value"]).sum(), (x <= r["value"]).sum()
+        assert below <= (r["probability"] + 0.001) * n
+        assert at_or_below >= (r["probability"] - 0.001) * n
