@@ -1,8 +1,8 @@
 """A keyed table that takes upserts where the latest version of a key wins.
 
 Layout under the table folder:
-  data/v<N>/bucket=<b>/part-*.parquet   rows whose key hashes to bucket b, written by version N
-  _versions/v<N>.json                   manifest: which version holds each bucket, applied batch ids
+  data/v<N>-<id>/bucket=<b>/part-*.parquet   rows whose key hashes to bucket b, written by version N
+  _versions/v<N>.json                        manifest: which version folder holds each bucket, applied batch ids
 
 An upsert reads only the buckets its batch touches, merges them with the
 batch (latest ``order`` value per key wins; rows equal in key and order are
@@ -64,7 +64,7 @@ class KeyedTable:
     def _bucket_paths(self, manifest: dict, buckets=None) -> list[str]:
         chosen = manifest["buckets"] if buckets is None else {b: manifest["buckets"][b] for b in buckets
                                                                if b in manifest["buckets"]}
-        return [f"{self.path}/data/v{v:08d}/bucket={b}" for b, v in sorted(chosen.items())]
+        return [f"{self.path}/data/{v}/bucket={b}" for b, v in sorted(chosen.items())]
 
     def read(self) -> DataFrame:
         """The current table: one row per key."""
@@ -95,6 +95,7 @@ class KeyedTable:
         with_bucket = batch.withColumn("_bucket", self.bucket_of())
         touched = sorted(str(r[0]) for r in with_bucket.select("_bucket").distinct().collect())
         version = m["version"] + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         rows = batch
         existing = self._bucket_paths(m, touched)
         if existing:
@@ -103,13 +104,12 @@ class KeyedTable:
         if touched:
             (
                 merged.hint("rebalance", "bucket")
-                .write.mode("overwrite")
-                .partitionBy("bucket")
-                .parquet(f"{self.path}/data/v{version:08d}")
+                .write.partitionBy("bucket")
+                .parquet(f"{self.path}/data/{folder}")
             )
         buckets = dict(m["buckets"])
         for b in touched:
-            buckets[b] = version
+            buckets[b] = folder
         self._publish({
             "version": version,
             "buckets": buckets,

@@ -88,9 +88,13 @@ def with_scaling(feature_model: PipelineModel, classifier: Transformer) -> Pipel
     return PipelineModel(stages=[*feature_model.stages, classifier])
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Persist a model, replacing an earlier save at the same path."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Persist a model; with ``overwrite`` an earlier save at the same path is replaced.
+
+    Only replace saves your own job made: by default an existing path is an error.
+    """
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
     return path
 
 

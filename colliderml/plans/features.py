@@ -74,16 +74,16 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train") -> P
     spark = current.sparkSession
     cur = current.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        events.invalid_checks(cur).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        events.invalid_checks(cur).write.parquet(f"{out_dir}/quarantine")
         valid = sampling.keyed_split(cur.where(valid_event()).select("event_id", LABEL, *FEATURES))
         assembled = scaling.assembler().transform(valid)
         fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
         scaler = scaling.fit_sample_scaler(fit_rows)
-        PipelineModel(stages=[scaling.assembler(), scaler]).write().overwrite().save(f"{out_dir}/feature_model")
+        PipelineModel(stages=[scaling.assembler(), scaler]).write().save(f"{out_dir}/feature_model")
         scaled = scaler.transform(assembled).select(
             "event_id", LABEL, *FEATURES, scaling.scaled_array("features").alias("scaled_features"), "split"
         )
-        scaled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/scaled")
+        scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
     finally:
         cur.unpersist()
     result = PreparedFeatures(out_dir)

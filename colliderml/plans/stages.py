@@ -18,11 +18,14 @@ from pyspark.sql import SparkSession
 from colliderml.sources import storage
 
 DONE = "_STAGE_DONE"
+# Layout version of stage outputs; part of every stage folder's fingerprint, so
+# outputs written by an older layout are never mistaken for finished stages.
+STAGE_FORMAT = "2"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("collisions",)) -> str:
     """A short hash of the input tables' paths, sizes and modification times."""
-    parts = [data_dir.rstrip("/")]
+    parts = [STAGE_FORMAT, data_dir.rstrip("/")]
     for t in tables:
         fs, p = storage._fs(spark, f"{data_dir.rstrip('/')}/{t}.parquet")
         if fs.exists(p):

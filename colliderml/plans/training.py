@@ -69,10 +69,10 @@ def train_and_compare(spark: SparkSession, prepared: PreparedFeatures, out_dir:
         model = modeling.fit(est, train)
         modeling.save_model(modeling.with_scaling(feature_model, model), f"{out_dir}/models/{name}")
         scored = modeling.scored(model, test).withColumn("model", F.lit(name))
-        scored.write.mode("overwrite").parquet(f"{out_dir}/test_scores/model={name}")
+        scored.write.parquet(f"{out_dir}/test_scores/model={name}")
     scores = spark.read.parquet(f"{out_dir}/test_scores")
-    metrics.confusion_matrix(scores, ["model"]).write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    evaluate_scores(scores).write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+    metrics.confusion_matrix(scores, ["model"]).write.parquet(f"{out_dir}/confusion")
+    evaluate_scores(scores).write.parquet(f"{out_dir}/leaderboard")
     return TrainedModels(out_dir)
 
 
@@ -157,7 +157,7 @@ def saved_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit scaling + boosted trees, save twice (overwriting), reload in a new session; compare test scores.
+    """Fit scaling + boosted trees, save twice (the second replacing the first), reload in a new session.
 
     Both scorings start from raw f1..f28 of the test events. The reloaded model
     scores in a separate session and writes its scores; the comparison joins
@@ -170,15 +170,15 @@ def save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{out}/model"
     modeling.save_model(model, path)
-    modeling.save_model(model, path)
+    modeling.save_model(model, path, overwrite=True)  # a second save into the folder this run made
     test_raw = prepared.split(spark, "test").select("event_id", *FEATURES)
     before = model.transform(test_raw).select("event_id", vector_to_array("probability")[1].alias("prob_before"))
-    before.write.mode("overwrite").parquet(f"{out}/before")
+    before.write.parquet(f"{out}/before")
     other = spark.newSession()
     reloaded = modeling.load_model(path)
     other_test = other.read.parquet(prepared.test_path).select("event_id", *FEATURES)
     after = reloaded.transform(other_test).select("event_id", vector_to_array("probability")[1].alias("prob_after"))
-    after.write.mode("overwrite").parquet(f"{out}/after")
+    after.write.parquet(f"{out}/after")
     return spark.read.parquet(f"{out}/before").join(spark.read.parquet(f"{out}/after"), "event_id", "inner")
 
 

@@ -49,7 +49,7 @@ def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dic
         means = [float(m) for m in cv_model.avgMetrics]
         best = max(range(len(means)), key=lambda i: (means[i], -i))
         test_auc = tuning.ExactAucEvaluator().evaluate(cv_model.bestModel.transform(test))
-        cv_model.bestModel.write().overwrite().save(f"{out_dir}/best_model")
+        cv_model.bestModel.write().save(f"{out_dir}/best_model")
         return [(c, means[i], i == best, test_auc if i == best else None) for i, c in enumerate(candidates)]
     finally:
         train.unpersist()

@@ -85,8 +85,7 @@ def land_lines(lines: DataFrame, folder: str, file_col: str = "file_name", order
         .repartition(file_col)
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, line)
-        .write.mode("overwrite")
-        .partitionBy(file_col)
+        .write.partitionBy(file_col)
         .text(folder)
     )
     return folder

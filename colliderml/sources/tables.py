@@ -1,7 +1,9 @@
 """Reading and writing the tables a job passes between stages.
 
-Writes replace their target (overwrite), so a rerun after a failure leaves
-the same table as a clean run.
+Writes never replace existing data: they fail when the target exists, so a
+job only ever writes into folders it created (jobs take fresh folders from
+:func:`colliderml.sources.work_dir`). Pass ``mode="overwrite"`` explicitly to
+replace a table you own.
 """
 
 from __future__ import annotations
@@ -22,21 +24,21 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    """Replace a Parquet table (vector columns included) and return its path."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a Parquet table (vector columns included) and return its path."""
+    df.write.mode(mode).parquet(path)
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "label") -> str:
-    """Replace a table with one directory per value of ``by``; nulls go to the default partition.
+def write_partitioned(df: DataFrame, path: str, by: str = "label", mode: str = "errorifexists") -> str:
+    """Write a table with one directory per value of ``by``; nulls go to the default partition.
 
     Rows are clustered by the partition value with a rebalance hint, so each
     task writes few files per directory, and adaptive execution splits a
     value holding a large share of the rows over several writers instead of
     sending it to a single task.
     """
-    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
     return path
 
 
@@ -51,14 +53,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def write_single_csv(df: DataFrame, folder: str) -> str:
+def write_single_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as exactly one CSV part file with a header; return that file's path.
 
     The data is computed in parallel and only gathered into one task for the
     write itself (``repartition(1)`` rather than ``coalesce(1)``, which would
     pull the upstream work into that single task too).
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(folder)
+    df.repartition(1).write.mode(mode).option("header", True).csv(folder)
     parts = storage.list_files(df.sparkSession, folder, suffix=".csv")
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file in {folder}, found {len(parts)}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ def profile_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     """Keep per-label row counts and rows with a null feature over every delivery in ``source``.
 
     The running counts live in the streaming state of the checkpoint; each
-    epoch writes the complete result to its own folder, so a replayed epoch
-    rewrites the same folder and nothing is counted twice.
+    epoch writes the complete result to a new folder named after the epoch, so
+    a replayed epoch writes the same counts again and nothing is counted twice.
     """
     schema = spark.read.parquet(source).schema
     stream = (
@@ -28,7 +30,7 @@ def profile_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     )
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id:012d}")
+        batch.write.parquet(f"{out}/epoch={epoch_id:012d}-{uuid.uuid4().hex[:12]}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -45,7 +47,8 @@ def latest_profile(spark: SparkSession, out: str) -> DataFrame:
     """The counts written by the latest finished epoch."""
     epochs = [d for d in storage.list_dirs(spark, out) if d.startswith("epoch=")]
     done = [d for d in epochs if storage.exists(spark, f"{out}/{d}/_SUCCESS")]
-    return spark.read.parquet(f"{out}/{max(done)}")
+    latest = max(done, key=lambda d: d.split("=", 1)[1].split("-", 1)[0])
+    return spark.read.parquet(f"{out}/{latest}")
 
 
 def streamed_collision_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_trees_beat_linear_and_reload_scores_identically(spark, synthetic, scrat
         if name == "gbt":
             path = f"{scratch}/gbt"
             modeling.save_model(full, path)
-            modeling.save_model(full, path)
+            modeling.save_model(full, path, overwrite=True)
             again = modeling.load_model(path)
             a = full.transform(test).select("event_id", vector_to_array("probability")[1].alias("p"))
             b = again.transform(test).select("event_id", vector_to_array("probability")[1].alias("q"))
