@@ -67,10 +67,12 @@ def ranked_score_counts(counts: DataFrame, groups: list[str], score: str = "scor
                         num_buckets: int | None = None) -> DataFrame:
     """Adds rows_below, pos_below, neg_below and distinct_below to each (groups, score) count row.
 
-    ``counts`` is read three times (quantiles, bucket totals, running sums), so
-    it is persisted; it holds one row per distinct score, not per input row.
+    ``counts`` is read three times (quantiles, bucket totals, running sums).
+    It is computed once and checkpointed to the shared checkpoint folder: the
+    later reads use the written copy, which survives lost executors and holds
+    no executor memory even when nearly every score is distinct.
     """
-    counts = counts.persist()
+    counts = counts.checkpoint(eager=True)
     bucketed = bucketize_scores(counts, score, num_buckets)
     totals = bucketed.groupBy(*groups, "_bucket").agg(
         F.sum("n").alias("_bn"), F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"),
