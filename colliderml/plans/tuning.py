@@ -37,10 +37,12 @@ def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dic
     """Cross-validate the grid ``axes`` (first axis varying slowest); returns per-candidate results.
 
     Each result is (params, mean_cv_auc, is_best, test_auc); test_auc is set
-    for the best candidate only. The refitted best model is saved under
-    ``out_dir``.
+    for the best candidate only. The sample sizes (``sample_rows``) and the
+    refitted best model (``best_model``) are written under ``out_dir``.
     """
     train, test = tuning_samples(spark, prepared, fraction, k)
+    sizes = [("train_sample", train.count()), ("test_sample", test.count())]
+    spark.createDataFrame(sizes, "sample string, rows long").write.parquet(f"{out_dir}/sample_rows")
     try:
         names = list(axes)
         candidates = [dict(zip(names, values)) for values in product(*(axes[n] for n in names))]
