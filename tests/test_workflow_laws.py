@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -86,3 +87,33 @@ def test_quantiles_are_within_the_rank_error(spark, sf_dir):
         below, at_or_below = (x < r["value"]).sum(), (x <= r["value"]).sum()
         assert below <= (r["probability"] + 0.001) * n
         assert at_or_below >= (r["probability"] - 0.001) * n
+
+
+def test_clean_feature_arrays_match_numpy(spark, data_root):
+    import warnings
+
+    for folder in ("sf0.01", "odd"):
+        path = f"{data_root}/{folder}"
+        cur = events.current_rows(read_table(spark, path, "collisions").select("event_id", "ingested_at", "label", *FEATURES))
+        flags = F.array(*[F.col(f).isNull() for f in FEATURES]).alias("null_flags")
+        raw = cur.select("*", flags).toPandas().set_index("event_id").sort_index()
+        got = collision_reports.cleaned_feature_arrays(spark, path).toPandas().set_index("event_id").sort_index()
+        assert list(got.index) == list(raw.index)
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            x = raw[FEATURES].to_numpy(dtype=np.float64)
+            nulls = np.array(raw["null_flags"].tolist(), dtype=bool)
+            narrowed = x.astype(np.float32)
+        want = np.clip(np.nan_to_num(narrowed, nan=0.0, posinf=0.0, neginf=0.0), -10, 10)
+        for i, arr in enumerate(got["x"]):
+            for j, v in enumerate(arr):
+                if nulls[i, j]:
+                    assert v is None
+                else:
+                    assert v == pytest.approx(float(want[i, j]), abs=0.0)
+        labels = raw["label"].to_numpy()
+        for lab, li in zip(labels, got["label_int"]):
+            if np.isnan(lab):
+                assert li is None or np.isnan(li)
+            else:
+                assert int(li) == int(np.trunc(lab))
