@@ -35,11 +35,11 @@ def valid_current_events(collisions: DataFrame, extra: tuple[str, ...] = ()) ->
     return cur.where(valid_event()).select("event_id", *extra, LABEL, *FEATURES)
 
 
-def _count_features(pred) -> F.Column:
-    return sum((F.when(pred(F.col(f)), 1).otherwise(0) for f in FEATURES), F.lit(0)).cast("int")
+def _count_features(pred, features: list[str] = FEATURES) -> F.Column:
+    return sum((F.when(pred(F.col(f)), 1).otherwise(0) for f in features), F.lit(0)).cast("int")
 
 
-def invalid_checks(cur: DataFrame) -> DataFrame:
+def invalid_checks(cur: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Failed validity checks of current rows (event_id, run_id, ingested_at, label, f1..f28).
 
     Reasons: label_null, label_out_of_domain, feature_null, feature_nan,
@@ -50,11 +50,11 @@ def invalid_checks(cur: DataFrame) -> DataFrame:
     label = F.col(LABEL)
     inf = F.lit(float("inf"))
     counts = {
-        "feature_null": _count_features(lambda x: x.isNull()),
-        "feature_nan": _count_features(lambda x: F.isnan(x)),
-        "feature_infinite": _count_features(lambda x: F.abs(x) == inf),
+        "feature_null": _count_features(lambda x: x.isNull(), features),
+        "feature_nan": _count_features(lambda x: F.isnan(x), features),
+        "feature_infinite": _count_features(lambda x: F.abs(x) == inf, features),
         "feature_overflow": _count_features(
-            lambda x: ~F.isnan(x) & (F.abs(x) != inf) & (F.abs(x) > F.lit(FLOAT32_MAX))
+            lambda x: ~F.isnan(x) & (F.abs(x) != inf) & (F.abs(x) > F.lit(FLOAT32_MAX)), features
         ),
     }
     checks = [

@@ -74,6 +74,11 @@ def scored(model: Transformer, df: DataFrame, keep: tuple[str, ...] = ("event_id
     )
 
 
+def decision_margin(raw_col: str = "rawPrediction") -> F.Column:
+    """The class-1 raw score; for logistic regression the signed margin w.x + b (class 1 when positive)."""
+    return vector_to_array(F.col(raw_col))[1]
+
+
 def coefficient_table(spark: SparkSession, model, features: list[str] = FEATURES) -> DataFrame:
     """One row per term, 'intercept' first, with the fitted coefficient."""
     rows = [("intercept", float(model.intercept))] + [

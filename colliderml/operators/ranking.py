@@ -142,8 +142,11 @@ def binned_auc(df: DataFrame, groups: list[str], score: str = "score", label: st
 
     Consecutive distinct scores are grouped into bins of equal numbers of
     distinct scores; with no more than ``num_bins`` distinct scores every bin
-    holds one score and the value is exact. Null for a group missing a class.
+    holds one score and the value is exact. ``num_bins <= 0`` means no
+    coarsening (the exact AUC). Null for a group missing a class.
     """
+    if num_bins <= 0:
+        return exact_auc(df, groups, score, label, num_buckets).select(*groups, "auc")
     ranked = ranked_score_counts(score_counts(df, groups, score, label), groups, score, num_buckets)
     per_group = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_nd"))
     nd = F.col("_nd")

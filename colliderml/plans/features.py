@@ -64,24 +64,25 @@ class PreparedFeatures:
         return {r["split"]: int(r["count"]) for r in rows}
 
 
-def build_features(current: DataFrame, out_dir: str, fit_on: str = "train") -> PreparedFeatures:
+def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
+                   features: list[str] = FEATURES) -> PreparedFeatures:
     """Quarantine invalid current rows, split valid ones, fit scaling on ``fit_on``, write the tables.
 
-    ``current`` holds one row per event (event_id, run_id, ingested_at, label,
-    f1..f28). ``fit_on`` is 'train' (no test rows leak into the statistics) or
-    'all' (train and test together).
+    ``current`` holds one row per event (event_id, run_id, ingested_at, label
+    and the ``features`` columns). ``fit_on`` is 'train' (no test rows leak
+    into the statistics) or 'all' (train and test together).
     """
     spark = current.sparkSession
     cur = current.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        events.invalid_checks(cur).write.parquet(f"{out_dir}/quarantine")
-        valid = sampling.keyed_split(cur.where(valid_event()).select("event_id", LABEL, *FEATURES))
-        assembled = scaling.assembler().transform(valid)
+        events.invalid_checks(cur, features).write.parquet(f"{out_dir}/quarantine")
+        valid = sampling.keyed_split(cur.where(valid_event(features)).select("event_id", LABEL, *features))
+        assembled = scaling.assembler(features).transform(valid)
         fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
         scaler = scaling.fit_sample_scaler(fit_rows)
-        PipelineModel(stages=[scaling.assembler(), scaler]).write().save(f"{out_dir}/feature_model")
+        PipelineModel(stages=[scaling.assembler(features), scaler]).write().save(f"{out_dir}/feature_model")
         scaled = scaler.transform(assembled).select(
-            "event_id", LABEL, *FEATURES, scaling.scaled_array("features").alias("scaled_features"), "split"
+            "event_id", LABEL, *features, scaling.scaled_array("features").alias("scaled_features"), "split"
         )
         scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
     finally:

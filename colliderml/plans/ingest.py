@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colliderml.functions import LABEL, NUMERIC_COLUMNS
 from colliderml.operators import profile
 from colliderml.sources import read_table, work_dir
-from colliderml.sources.csv_files import RAW_SCHEMA, land_lines, read_landed_csv
+from colliderml.sources.csv_files import RAW_SCHEMA, land_lines, read_csv
 from colliderml.sources.tables import read_partitioned, write_parquet, write_partitioned
 
 
@@ -31,22 +32,24 @@ class IngestResult:
     table: DataFrame
 
 
-def ingest_csv(spark: SparkSession, csv_folder: str, out_dir: str, by: str = LABEL) -> IngestResult:
-    """Read headerless CSV files by position, profile them, write flat and partitioned Parquet.
+def ingest_csv(spark: SparkSession, csv_folder: str, out_dir: str, by: str = LABEL,
+               schema: StructType = RAW_SCHEMA) -> IngestResult:
+    """Read headerless CSV files by position into ``schema``, profile them, write flat and partitioned Parquet.
 
-    Returns the partitioned copy read back (label restored as a double and
-    moved back to the front) together with the profile tables.
+    Returns the partitioned copy read back (the partition column restored as a
+    double and moved back to its schema position) together with the profile
+    tables.
     """
-    parsed = read_landed_csv(spark, csv_folder)
+    parsed = read_csv(spark, csv_folder, schema)
     flat_path = write_parquet(parsed, f"{out_dir}/flat")
     flat = spark.read.parquet(flat_path)
-    schema = profile.describe_schema(flat)
+    schema_report = profile.describe_schema(flat)
     counts = flat.agg(F.count(F.lit(1)).alias("rows"))
     labels = profile.label_distribution(flat, by)
     nulls = profile.null_counts(flat)
     part_path = write_partitioned(flat, f"{out_dir}/partitioned", by=by)
-    back = read_partitioned(spark, part_path, RAW_SCHEMA, by=by).select(*NUMERIC_COLUMNS)
-    return IngestResult(flat_path, part_path, schema, counts, labels, nulls, back)
+    back = read_partitioned(spark, part_path, schema, by=by).select(*schema.fieldNames())
+    return IngestResult(flat_path, part_path, schema_report, counts, labels, nulls, back)
 
 
 def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

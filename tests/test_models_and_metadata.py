@@ -109,3 +109,17 @@ def test_effective_params_keep_numbers_as_written(spark):
     got = {(r["param_name"], r["value"], r["source"]) for r in metadata.effective_params(newer).collect()}
     assert got == {("maxIter", "20", "set"), ("tol", "1e-06", "set"), ("note", "x", "set"),
                    ("fitIntercept", "true", "default")}
+
+
+def test_cross_validation_report_and_margin(spark, synthetic):
+    _, _, df = synthetic
+    data = tuning.param_maps(modeling.logistic(), [{"regParam": 0.0}, {"regParam": 10.0}])
+    folded = modeling.as_vectors(df.withColumn("fold", (F.col("event_id") % 2).cast("int")))
+    cv = tuning.cross_validate(folded, modeling.logistic(), data, 2)
+    report = tuning.best_model_report(spark, cv, folded).first()
+    assert report["params"] == {"regParam": 0.0}
+    assert report["mean_cv_auc"] == pytest.approx(max(cv.avgMetrics))
+    scored = cv.bestModel.transform(folded).select(
+        modeling.decision_margin().alias("m"), vector_to_array("probability")[1].alias("p")
+    ).collect()
+    assert all(abs(1 / (1 + np.exp(-r["m"])) - r["p"]) < 1e-9 for r in scored)

@@ -102,3 +102,8 @@ def test_score_problems(spark):
     got = {(r[0], r[1]) for r in df.select("event_id", F.explode(metrics.score_problems())).collect()}
     assert got == {(2, "bad_length"), (3, "bad_probability"), (4, "bad_probability"), (4, "prediction_mismatch"),
                    (5, "prediction_mismatch")}
+
+
+def test_binned_auc_without_bins_is_exact(spark):
+    df = frame(spark, GOLDEN)
+    assert ranking.binned_auc(df, ["g"], num_bins=0).first()["auc"] == pytest.approx(11 / 15)
