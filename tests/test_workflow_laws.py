@@ -117,3 +117,30 @@ def test_clean_feature_arrays_match_numpy(spark, data_root):
                 assert li is None or np.isnan(li)
             else:
                 assert int(li) == int(np.trunc(lab))
+
+
+def test_stream_scoring_survives_restarts(spark, sf_dir, scratch):
+    from colliderml.operators.merge import KeyedTable
+    from colliderml.streaming.scoring import score_stream
+
+    coll = read_table(spark, sf_dir, "collisions")
+    ordered = coll.withColumn("_t", F.col("ingested_at").cast("long"))
+    cuts = ordered.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
+    parts = [
+        ordered.where(F.col("_t") <= cuts[0]),
+        ordered.where((F.col("_t") > cuts[0]) & (F.col("_t") <= cuts[1])),
+        ordered.where(F.col("_t") > cuts[1]),
+    ]
+    model_path = training.trained_models(spark, sf_dir).model_path("boosted_trees")
+    src, table, ckpt = f"{scratch}/landing", f"{scratch}/scores", f"{scratch}/ckpt"
+    for i, part in enumerate(parts):  # deliveries land in three files; the stream stops after each
+        part.drop("_t").coalesce(1).write.parquet(f"{src}/part={i}")
+        score_stream(spark, f"{src}/part=*", model_path, table, ckpt, num_buckets=8)
+    score_stream(spark, f"{src}/part=*", model_path, table, ckpt, num_buckets=8)
+    streamed = KeyedTable(spark, table).read()
+    latest_valid = events.current_rows(coll.where(valid_event()).select("event_id", "ingested_at", *FEATURES))
+    model = modeling.load_model(model_path)
+    batch = model.transform(latest_valid).select("event_id", "ingested_at", vector_to_array("probability")[1].alias("p"))
+    joined = streamed.join(batch, ["event_id", "ingested_at"], "full_outer")
+    assert joined.where(F.col("p").isNull() | F.col("prob_class1").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("p") - F.col("prob_class1")) > 1e-12).count() == 0
