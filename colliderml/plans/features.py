@@ -93,6 +93,7 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
 
 
 def current_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every event (latest ingested_at) with the columns feature preparation needs."""
     cols = ["event_id", "run_id", "ingested_at", LABEL, *FEATURES]
     return events.current_rows(read_table(spark, data_dir, "collisions").select(*cols))
 

@@ -37,6 +37,7 @@ def curated_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_merge(spark: SparkSession, data_dir: str, root: str) -> str:
+    """First stage: upsert every collisions delivery into the curated table under ``root``."""
     def build(tmp: str) -> None:
         KeyedTable(spark, f"{tmp}/table").upsert(read_table(spark, data_dir, "collisions"), "all-deliveries")
 
