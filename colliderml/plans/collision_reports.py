@@ -322,3 +322,13 @@ QUARANTINE_BY_RUN_SQL = f"""
 SELECT run_id, reason, count(*)::BIGINT AS events, sum(bad_features)::BIGINT AS bad_features
 FROM ({QUARANTINED_EVENTS_SQL}) GROUP BY run_id, reason
 """
+
+
+# Stored columns of collisions with their SQL type names; every stored column is nullable.
+DESCRIBE_COLLISIONS_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS data_type,
+       true AS nullable
+FROM (DESCRIBE collisions)
+"""

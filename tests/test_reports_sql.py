@@ -14,6 +14,7 @@ from tests.helpers import assert_same
 CASES = [
     (cr.quarantined_events, cr.QUARANTINED_EVENTS_SQL),
     (cr.input_row_counts, cr.INPUT_ROW_COUNTS_SQL),
+    (cr.describe_collisions, cr.DESCRIBE_COLLISIONS_SQL),
     (cr.collision_label_distribution, cr.COLLISION_LABEL_DISTRIBUTION_SQL),
     (cr.collision_null_counts, cr.COLLISION_NULL_COUNTS_SQL),
     (cr.collision_non_finite_counts, cr.COLLISION_NON_FINITE_COUNTS_SQL),
