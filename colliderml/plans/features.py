@@ -1,6 +1,8 @@
 """Feature preparation: current valid events, keyed 80/20 split, standardisation, written tables.
 
 Outputs, all under one folder:
+  current/status=.../ the current row of every event, written once and split into valid and
+                     quarantined rows; every later pass reads this table, not the raw deliveries
   quarantine/        invalid current events with their reasons
   scaled/split=.../  valid events: event_id, label, raw f1..f28 and scaled_features;
                      the split=train and split=test partitions are the train and test tables
@@ -11,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,20 +74,19 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
     into the statistics) or 'all' (train and test together).
     """
     spark = current.sparkSession
-    cur = current.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events.invalid_checks(cur, features).write.parquet(f"{out_dir}/quarantine")
-        valid = sampling.keyed_split(cur.where(valid_event(features)).select("event_id", LABEL, *features))
-        assembled = scaling.assembler(features).transform(valid)
-        fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
-        scaler = scaling.fit_sample_scaler(fit_rows)
-        PipelineModel(stages=[scaling.assembler(features), scaler]).write().save(f"{out_dir}/feature_model")
-        scaled = scaler.transform(assembled).select(
-            "event_id", LABEL, *features, scaling.scaled_array("features").alias("scaled_features"), "split"
-        )
-        scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
-    finally:
-        cur.unpersist()
+    status = F.when(valid_event(features), F.lit("valid")).otherwise(F.lit("quarantined"))
+    current.withColumn("status", status).write.partitionBy("status").parquet(f"{out_dir}/current")
+    invalid = spark.read.parquet(f"{out_dir}/current/status=quarantined")
+    events.invalid_checks(invalid, features).write.parquet(f"{out_dir}/quarantine")
+    valid = sampling.keyed_split(spark.read.parquet(f"{out_dir}/current/status=valid").select("event_id", LABEL, *features))
+    assembled = scaling.assembler(features).transform(valid)
+    fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
+    scaler = scaling.fit_sample_scaler(fit_rows)
+    PipelineModel(stages=[scaling.assembler(features), scaler]).write().save(f"{out_dir}/feature_model")
+    scaled = scaler.transform(assembled).select(
+        "event_id", LABEL, *features, scaling.scaled_array("features").alias("scaled_features"), "split"
+    )
+    scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
     result = PreparedFeatures(out_dir)
     result.split_counts(spark)
     return result
