@@ -277,8 +277,12 @@ GROUP BY ALL
 
 
 def population_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid current events of both splits standardised with train mean and population deviation."""
-    rows = _with_split(spark, data_dir)
+    """Valid current events of both splits standardised with train mean and population deviation.
+
+    The valid current rows are read twice (moments, then scaling), so they are
+    checkpointed once to the shared folder rather than deduplicated twice.
+    """
+    rows = _with_split(spark, data_dir).checkpoint(eager=True)
     moments = scaling.population_moments(rows.where(F.col("split") == "train"))
     cols = scaling.standardize_population_columns(moments)
     return rows.select("event_id", "split", F.array(*cols).alias("scaled"))
