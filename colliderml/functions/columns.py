@@ -6,8 +6,6 @@ code generation and is pushed through Catalyst like any hand-written predicate.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,10 +43,18 @@ def valid_label(c: str | Column = LABEL) -> Column:
     return _col(c).isin(0.0, 1.0)
 
 
+def all_of(conditions: list[Column]) -> Column:
+    """Conjunction built as a balanced tree, which keeps the optimizer's work small for many terms."""
+    if len(conditions) == 1:
+        return conditions[0]
+    mid = len(conditions) // 2
+    return all_of(conditions[:mid]) & all_of(conditions[mid:])
+
+
 def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
     """A row is usable for training: a 0/1 label and every feature finite within float range."""
     checks = [valid_label(label)] + [in_float32_range(f) for f in features]
-    return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
+    return F.coalesce(all_of(checks), F.lit(False))
 
 
 def narrow_to_float(c: str | Column) -> Column:
