@@ -7,6 +7,7 @@ Outputs, all under one folder:
   scaled/split=.../  valid events: event_id, label, raw f1..f28 and scaled_features;
                      the split=train and split=test partitions are the train and test tables
   feature_model/     the fitted assembly + scaling (means and deviations) for later scoring
+  split_rows/        train and test row counts
 """
 
 from __future__ import annotations
@@ -61,8 +62,9 @@ class PreparedFeatures:
         return PipelineModel.load(self.feature_model_path)
 
     def split_counts(self, spark: SparkSession) -> dict[str, int]:
-        rows = spark.read.parquet(self.scaled_path).groupBy("split").count().collect()
-        return {r["split"]: int(r["count"]) for r in rows}
+        """Rows per split, as recorded when the tables were written."""
+        rows = spark.read.parquet(f"{self.root}/split_rows").collect()
+        return {r["split"]: int(r["rows"]) for r in rows}
 
 
 def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
@@ -88,7 +90,8 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
     )
     scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
     result = PreparedFeatures(out_dir)
-    result.split_counts(spark)
+    counts = spark.read.parquet(f"{out_dir}/scaled").groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    counts.write.parquet(f"{out_dir}/split_rows")
     return result
 
 

@@ -38,7 +38,7 @@ def ingest_csv(spark: SparkSession, csv_folder: str, out_dir: str, by: str = LAB
 
     Returns the partitioned copy read back (the partition column restored as a
     double and moved back to its schema position) together with the profile
-    tables.
+    tables, which are also written under ``<out_dir>/profile``.
     """
     parsed = read_csv(spark, csv_folder, schema)
     flat_path = write_parquet(parsed, f"{out_dir}/flat")
@@ -47,6 +47,9 @@ def ingest_csv(spark: SparkSession, csv_folder: str, out_dir: str, by: str = LAB
     counts = flat.agg(F.count(F.lit(1)).alias("rows"))
     labels = profile.label_distribution(flat, by)
     nulls = profile.null_counts(flat)
+    for name, report in (("schema", schema_report), ("row_count", counts), ("label_distribution", labels),
+                         ("null_counts", nulls)):
+        report.write.parquet(f"{out_dir}/profile/{name}")
     part_path = write_partitioned(flat, f"{out_dir}/partitioned", by=by)
     back = read_partitioned(spark, part_path, schema, by=by).select(*schema.fieldNames())
     return IngestResult(flat_path, part_path, schema_report, counts, labels, nulls, back)
@@ -56,10 +59,7 @@ def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each csv_lines file as a text file, then ingest the folder; returns the read-back rows."""
     out = work_dir(spark, "ingest")
     folder = land_lines(read_table(spark, data_dir, "csv_lines"), f"{out}/landing")
-    result = ingest_csv(spark, folder, f"{out}/tables")
-    for report in (result.schema, result.row_count, result.label_distribution, result.null_counts):
-        report.collect()
-    return result.table
+    return ingest_csv(spark, folder, f"{out}/tables").table
 
 
 def partitioned_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

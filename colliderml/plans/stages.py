@@ -20,7 +20,7 @@ from colliderml.sources import storage
 DONE = "_STAGE_DONE"
 # Layout version of stage outputs; part of every stage folder's fingerprint, so
 # outputs written by an older layout are never mistaken for finished stages.
-STAGE_FORMAT = "3"
+STAGE_FORMAT = "4"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("collisions",)) -> str:

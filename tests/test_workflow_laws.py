@@ -144,3 +144,10 @@ def test_stream_scoring_survives_restarts(spark, sf_dir, scratch):
     joined = streamed.join(batch, ["event_id", "ingested_at"], "full_outer")
     assert joined.where(F.col("p").isNull() | F.col("prob_class1").isNull()).count() == 0
     assert joined.where(F.abs(F.col("p") - F.col("prob_class1")) > 1e-12).count() == 0
+
+
+def test_prepared_split_counts_are_recorded(spark, sf_dir):
+    prepared = prepared_features(spark, sf_dir)
+    counts = prepared.split_counts(spark)
+    scaled = prepared.scaled(spark)
+    assert counts == {r["split"]: r["count"] for r in scaled.groupBy("split").count().collect()}
