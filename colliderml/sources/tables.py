@@ -53,7 +53,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def write_single_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> str:
+def write_single_csv(df: DataFrame, folder: str, mode: str = "errorifexists", order_by: list[str] | None = None) -> str:
     """Write ``df`` as exactly one CSV part file with a header; return that file's path.
 
     The data is computed in parallel and only gathered into one task for the

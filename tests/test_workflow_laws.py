@@ -151,3 +151,24 @@ def test_prepared_split_counts_are_recorded(spark, sf_dir):
     counts = prepared.split_counts(spark)
     scaled = prepared.scaled(spark)
     assert counts == {r["split"]: r["count"] for r in scaled.groupBy("split").count().collect()}
+
+
+def test_saved_model_scores_equal_training_scores(spark, sf_dir):
+    trained = training.trained_models(spark, sf_dir)
+    during = trained.test_scores(spark).where("model = 'logistic'").select("event_id", F.col("score").alias("m0"))
+    later = training.saved_logistic_scores(spark, sf_dir)
+    joined = during.join(later, "event_id")
+    assert joined.count() == during.count()
+    assert joined.where(F.abs(F.col("m0") - F.col("margin")) > 1e-12).count() == 0
+    assert later.where("(margin > 0) != (prediction = 1.0)").count() == 0
+
+
+def test_exporting_twice_writes_the_same_file(spark, sf_dir, scratch):
+    prepared = prepared_features(spark, sf_dir)
+    model_path = training.trained_models(spark, sf_dir).model_path("boosted_trees")
+    a = export.export_test_scores(spark, prepared, model_path, f"{scratch}/a")
+    b = export.export_test_scores(spark, prepared, model_path, f"{scratch}/b")
+    with open(a.replace("file:", "")) as fa, open(b.replace("file:", "")) as fb:
+        first, second = fa.read(), fb.read()
+    assert first == second
+    assert first.splitlines()[0] == "label,prediction,prob_class1"
