@@ -28,7 +28,7 @@ def export_model_scores(spark: SparkSession, model_path: str, rows: DataFrame, o
         LABEL, *keep, F.when(p1 > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
         p1.alias("prob_class1"),
     )
-    return write_single_csv(out, out_dir)
+    return write_single_csv(out, out_dir, order_by=out.columns)
 
 
 def export_test_scores(spark: SparkSession, prepared: PreparedFeatures, model_path: str, out_dir: str) -> str:
@@ -55,7 +55,7 @@ def export_stored_scores(spark: SparkSession, scores_df: DataFrame, model_name:
         scores_df.where(F.col("model_name") == model_name), LABEL, "prediction",
         scores.class1_probability().alias("prob_class1"),
     ).select(*EXPORT_COLUMNS)
-    return write_single_csv(rows, out_dir)
+    return write_single_csv(rows, out_dir, order_by=EXPORT_COLUMNS)
 
 
 def exported_stored_scores(spark: SparkSession, data_dir: str, model_name: str = "gbt_depth5") -> DataFrame:

@@ -53,14 +53,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def write_single_csv(df: DataFrame, folder: str, mode: str = "errorifexists", order_by: list[str] | None = None) -> str:
+def write_single_csv(df: DataFrame, folder: str, mode: str = "errorifexists",
+                     order_by: list[str] | None = None) -> str:
     """Write ``df`` as exactly one CSV part file with a header; return that file's path.
 
     The data is computed in parallel and only gathered into one task for the
     write itself (``repartition(1)`` rather than ``coalesce(1)``, which would
-    pull the upstream work into that single task too).
+    pull the upstream work into that single task too). With ``order_by`` the
+    rows are sorted inside that one partition, so the same input always gives
+    the same file content.
     """
-    df.repartition(1).write.mode(mode).option("header", True).csv(folder)
+    single = df.repartition(1)
+    if order_by:
+        single = single.sortWithinPartitions(*order_by)
+    single.write.mode(mode).option("header", True).csv(folder)
     parts = storage.list_files(df.sparkSession, folder, suffix=".csv")
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file in {folder}, found {len(parts)}")
