@@ -107,3 +107,27 @@ def test_score_problems(spark):
 def test_binned_auc_without_bins_is_exact(spark):
     df = frame(spark, GOLDEN)
     assert ranking.binned_auc(df, ["g"], num_bins=0).first()["auc"] == pytest.approx(11 / 15)
+
+
+def test_metrics_equal_mllib_evaluators(spark, sf_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    from colliderml.operators import scores
+    from colliderml.sources import read_table
+
+    rows = scores.evaluation_rows(read_table(spark, sf_dir, "model_scores"), "raw_prediction")
+    for name in ("gbt_depth5", "lr_baseline", "rf_depth6"):
+        one = rows.where(F.col("model_name") == name).withColumn(
+            "raw", array_to_vector(F.array(-F.col("score"), F.col("score")))
+        )
+        mine = metrics.classification_metrics(one, ["model_name"]).first()
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+        assert mine["accuracy"] == pytest.approx(ev.setMetricName("accuracy").evaluate(one))
+        assert mine["weighted_precision"] == pytest.approx(ev.setMetricName("weightedPrecision").evaluate(one))
+        assert mine["weighted_recall"] == pytest.approx(ev.setMetricName("weightedRecall").evaluate(one))
+        assert mine["weighted_f1"] == pytest.approx(ev.setMetricName("f1").evaluate(one))
+        positive = ev.setMetricName("fMeasureByLabel").setMetricLabel(1.0).evaluate(one)
+        assert mine["positive_f1"] == pytest.approx(positive)
+        exact = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="raw", numBins=0).evaluate(one)
+        assert ranking.exact_auc(one, ["model_name"]).first()["auc"] == pytest.approx(exact, abs=1e-12)
