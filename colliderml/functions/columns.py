@@ -80,7 +80,7 @@ def clean_feature(c: str | Column, lo: float = -10.0, hi: float = 10.0) -> Colum
     The order matters: 1e39 overflows to infinity when narrowed and so ends as
     0, not as the clip bound.
     """
-    return clip(replace_non_finite(narrow_to_float(c)), lo, hi)
+    return clip(replace_non_finite(narrow_to_float(c)), lo, hi).cast("float")
 
 
 def vector_to_list(c: str | Column) -> Column:

@@ -105,3 +105,10 @@ def test_frame_helpers(spark):
         assert kept.is_cached
     assert not df.is_cached
     assert [r[0] for r in frames.top_rows(spark.range(100).toDF("x"), [F.col("x").desc()], 3).collect()] == [99, 98, 97]
+
+
+def test_cleaned_arrays_are_single_precision(spark):
+    from colliderml.functions import clean_feature_array
+
+    df = spark.createDataFrame([tuple([1.5] * 28)], ", ".join(f"f{i} double" for i in range(1, 29)))
+    assert df.select(clean_feature_array().alias("x")).schema["x"].dataType.simpleString() == "array<float>"
