@@ -55,8 +55,12 @@ class PreparedFeatures:
         return spark.read.parquet(self.scaled_path).select("event_id", "split", LABEL, "scaled_features")
 
     def split(self, spark: SparkSession, name: str) -> DataFrame:
-        """The train or test table: event_id, label, raw f1..f28 and scaled_features."""
-        return spark.read.parquet(self.train_path if name == "train" else self.test_path)
+        """The train or test table: event_id, label, raw f1..f28 and scaled_features.
+
+        Read through the partitioned table with a filter on ``split``, so only
+        that partition is scanned and an empty split reads as no rows.
+        """
+        return spark.read.parquet(self.scaled_path).where(F.col("split") == name).drop("split")
 
     def feature_model(self) -> PipelineModel:
         return PipelineModel.load(self.feature_model_path)
@@ -78,9 +82,10 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
     spark = current.sparkSession
     status = F.when(valid_event(features), F.lit("valid")).otherwise(F.lit("quarantined"))
     current.withColumn("status", status).write.partitionBy("status").parquet(f"{out_dir}/current")
-    invalid = spark.read.parquet(f"{out_dir}/current/status=quarantined")
+    written = spark.read.parquet(f"{out_dir}/current")
+    invalid = written.where(F.col("status") == "quarantined").drop("status")
     events.invalid_checks(invalid, features).write.parquet(f"{out_dir}/quarantine")
-    valid = sampling.keyed_split(spark.read.parquet(f"{out_dir}/current/status=valid").select("event_id", LABEL, *features))
+    valid = sampling.keyed_split(written.where(F.col("status") == "valid").select("event_id", LABEL, *features))
     assembled = scaling.assembler(features).transform(valid)
     fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
     scaler = scaling.fit_sample_scaler(fit_rows)

@@ -176,7 +176,7 @@ def save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     before.write.parquet(f"{out}/before")
     other = spark.newSession()
     reloaded = modeling.load_model(path)
-    other_test = other.read.parquet(prepared.test_path).select("event_id", *FEATURES)
+    other_test = prepared.split(other, "test").select("event_id", *FEATURES)
     after = reloaded.transform(other_test).select("event_id", vector_to_array("probability")[1].alias("prob_after"))
     after.write.parquet(f"{out}/after")
     return spark.read.parquet(f"{out}/before").join(spark.read.parquet(f"{out}/after"), "event_id", "inner")

@@ -172,3 +172,13 @@ def test_exporting_twice_writes_the_same_file(spark, sf_dir, scratch):
         first, second = fa.read(), fb.read()
     assert first == second
     assert first.splitlines()[0] == "label,prediction,prob_class1"
+
+
+def test_preparation_of_already_clean_events(spark, sf_dir):
+    from colliderml.plans.features import build_features, current_collisions
+    from colliderml.sources import work_dir
+
+    clean = current_collisions(spark, sf_dir).where(valid_event())
+    prepared = build_features(clean, work_dir(spark, "clean_only"))
+    assert spark.read.parquet(prepared.quarantine_path).count() == 0
+    assert sum(prepared.split_counts(spark).values()) == clean.count()
