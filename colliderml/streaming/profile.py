@@ -47,6 +47,8 @@ def latest_profile(spark: SparkSession, out: str) -> DataFrame:
     """The counts written by the latest finished epoch."""
     epochs = [d for d in storage.list_dirs(spark, out) if d.startswith("epoch=")]
     done = [d for d in epochs if storage.exists(spark, f"{out}/{d}/_SUCCESS")]
+    if not done:
+        return spark.createDataFrame([], f"{LABEL} double, rows bigint, rows_with_null_feature bigint")
     latest = max(done, key=lambda d: d.split("=", 1)[1].split("-", 1)[0])
     return spark.read.parquet(f"{out}/{latest}")
 
