@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -187,7 +186,3 @@ def timed_fit(estimator, train: DataFrame):
     t0 = time.perf_counter()
     model = modeling.fit(estimator, train)
     return model, time.perf_counter() - t0
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

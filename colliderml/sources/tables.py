@@ -9,7 +9,6 @@ replace a table you own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from colliderml.sources import storage
@@ -77,8 +76,3 @@ def read_csv_with_header(spark: SparkSession, path: str, columns: list[str]) ->
     """Read a CSV file written with a header back with every column as double."""
     schema = StructType([StructField(c, DoubleType(), True) for c in columns])
     return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def table_row_count(df: DataFrame) -> DataFrame:
-    """One-row DataFrame with the table's row count (0 for an empty table)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
