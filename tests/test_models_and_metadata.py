@@ -66,6 +66,8 @@ def test_trees_beat_linear_and_reload_scores_identically(spark, synthetic, scrat
     aucs = {}
     for name, est in {"lr": modeling.logistic(), "gbt": modeling.boosted_trees(max_iter=20)}.items():
         full = modeling.with_scaling(feature_model, modeling.fit(est, vec))
+        probs = full.transform(test).select(vector_to_array("probability").alias("p")).collect()
+        assert all(abs(sum(r["p"]) - 1.0) < 1e-12 and min(r["p"]) >= 0.0 for r in probs)
         s = modeling.scored(full, test).withColumn("g", F.lit(name))
         aucs[name] = ranking.exact_auc(s, ["g"]).first()["auc"]
         if name == "gbt":

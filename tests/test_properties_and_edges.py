@@ -55,6 +55,11 @@ def test_reading_one_label_touches_only_its_directory(spark, scratch):
     assert "PartitionFilters: [isnotnull(label" in plan
     assert sorted(r[0] for r in ones.collect()) == [1, 4]
     assert back.where(F.col("label").isNull()).count() == 1
+    import os
+
+    assert sorted(d for d in os.listdir(path) if d.startswith("label=")) == [
+        "label=0.0", "label=1.0", "label=__HIVE_DEFAULT_PARTITION__"
+    ]
 
 
 def test_empty_inputs(spark):
