@@ -12,7 +12,8 @@ from colliderml.sources.csv_files import TEXT_SCHEMA, land_lines, type_text_colu
 LANDED_SCHEMA = StructType([*TEXT_SCHEMA.fields, StructField("file_name", StringType(), True)])
 
 
-def ingest_stream(spark: SparkSession, inbox: str, table: str, checkpoint: str, files_per_batch: int = 1):
+def ingest_stream(spark: SparkSession, inbox: str, table: str, checkpoint: str,
+                  files_per_batch: int | None = None):
     """Start a stream that parses every new file in ``inbox`` and appends its rows to ``table``.
 
     ``inbox`` holds landed files as ``file_name=<name>/part-*``; each row
@@ -20,14 +21,10 @@ def ingest_stream(spark: SparkSession, inbox: str, table: str, checkpoint: str,
     the appended table exactly-once across restarts. Runs until the files
     present are processed (availableNow) and returns the finished query.
     """
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("sep", ",")
-        .option("quote", "")
-        .option("header", False)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(inbox)
-    )
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("sep", ",").option("quote", "").option("header", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.csv(inbox)
     rows = type_text_columns(stream, keep=("file_name",))
     query = (
         rows.writeStream.format("parquet")

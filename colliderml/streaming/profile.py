@@ -11,7 +11,8 @@ from colliderml.functions import FEATURES, LABEL
 from colliderml.sources import storage, work_dir
 
 
-def profile_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def profile_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                   files_per_batch: int | None = None):
     """Keep per-label row counts and rows with a null feature over every delivery in ``source``.
 
     The running counts live in the streaming state of the checkpoint; each
@@ -19,11 +20,10 @@ def profile_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     a replayed epoch writes the same counts again and nothing is counted twice.
     """
     schema = spark.read.parquet(source).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(storage.stream_source_path(spark, source))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(storage.stream_source_path(spark, source))
     any_null = F.greatest(*[F.col(f).isNull() for f in FEATURES])
     counts = stream.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(any_null, 1)).alias("rows_with_null_feature")

@@ -13,7 +13,7 @@ from colliderml.sources import storage, work_dir
 
 
 def score_stream(spark: SparkSession, source: str, model_path: str, table: str, checkpoint: str,
-                 files_per_batch: int = 1, num_buckets: int = 64):
+                 files_per_batch: int | None = None, num_buckets: int = 64):
     """Score each valid delivery with a saved model (scaling included) and upsert per event.
 
     The upsert keeps, per event, the score of its delivery with the greatest
@@ -22,11 +22,10 @@ def score_stream(spark: SparkSession, source: str, model_path: str, table: str,
     """
     model = modeling.load_model(model_path)
     schema = spark.read.parquet(source).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(storage.stream_source_path(spark, source))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(storage.stream_source_path(spark, source))
     valid = stream.where(valid_event()).select("event_id", "ingested_at", *FEATURES)
     p1 = vector_to_array(F.col("probability"))[1]
     scored = model.transform(valid).select(
