@@ -52,9 +52,14 @@ def all_of(conditions: list[Column]) -> Column:
 
 
 def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
-    """A row is usable for training: a 0/1 label and every feature finite within float range."""
-    checks = [valid_label(label)] + [in_float32_range(f) for f in features]
-    return F.coalesce(all_of(checks), F.lit(False))
+    """A row is usable for training: a 0/1 label and every feature finite within float range.
+
+    Stated as "no feature out of range" over a sum of per-feature flags: one
+    comparison for the optimizer instead of dozens of conjuncts, whose
+    constraint inference grows quickly in plans that join or reuse the rows.
+    """
+    out_of_range = sum((F.when(in_float32_range(f), 0).otherwise(1) for f in features), F.lit(0))
+    return F.coalesce(valid_label(label) & (out_of_range == 0), F.lit(False))
 
 
 def narrow_to_float(c: str | Column) -> Column:

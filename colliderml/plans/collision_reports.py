@@ -6,7 +6,7 @@ constants state the same results in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colliderml.functions import FEATURES, LABEL, NUMERIC_COLUMNS
@@ -332,3 +332,57 @@ SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
        true AS nullable
 FROM (DESCRIBE collisions)
 """
+
+
+def feature_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and feature: valid current events, their mean, the train mean and the shift in train deviations.
+
+    drift_z = (run mean - train mean) / train sample deviation (null when that
+    deviation is 0 or undefined); runs whose inputs drift stand out.
+
+    One aggregation by (run, feature) also keeps each run's train-row count,
+    mean and sum of squared deviations; the train-wide mean and deviation are
+    combined from those per-run parts (the parallel variance formula) with a
+    window over the small aggregated table, so the rows are read once.
+    """
+    rows = _with_split(spark, data_dir, extra=("run_id",))
+    long = profile.long_values(rows, FEATURES, name="feature", keep=("run_id", "split"))
+    tx = F.when(F.col("split") == "train", F.col("x"))
+    per_run = long.groupBy("run_id", "feature").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("x").alias("mean"),
+        F.count(tx).alias("_tn"), F.avg(tx).alias("_tmean"), F.var_pop(tx).alias("_tvar"),
+    )
+    by_feature = Window.partitionBy("feature")
+    tn, tmean = F.col("_tn"), F.coalesce(F.col("_tmean"), F.lit(0.0))
+    n_all = F.sum(tn).over(by_feature)
+    with_mean = per_run.withColumn(
+        "train_mean", F.when(n_all > 0, F.sum(tn * tmean).over(by_feature) / n_all)
+    )
+    m2 = F.sum(
+        tn * F.coalesce(F.col("_tvar"), F.lit(0.0)) + tn * F.pow(tmean - F.col("train_mean"), 2)
+    ).over(by_feature)
+    sd = F.when(n_all > 1, F.sqrt(m2 / (n_all - 1)))
+    drift = F.when(sd.isNotNull() & (sd != 0), (F.col("mean") - F.col("train_mean")) / sd)
+    return with_mean.select("run_id", "feature", "rows", "mean", "train_mean", drift.alias("drift_z"))
+
+
+def _drift_sql() -> str:
+    from colliderml.plans.sql_text import keyed_uniform_sql
+
+    pairs = " UNION ALL ".join(
+        f"SELECT run_id, split, '{f}' AS feature, {f} AS x FROM v" for f in FEATURES
+    )
+    return f"""
+WITH v AS (SELECT *, CASE WHEN {keyed_uniform_sql('42')} < 0.8 THEN 'train' ELSE 'test' END AS split
+           FROM ({VALID_CURRENT})),
+long AS ({pairs}),
+t AS (SELECT feature, avg(x) AS train_mean, stddev_samp(x) AS sd FROM long WHERE split = 'train' GROUP BY feature),
+r AS (SELECT run_id, feature, count(*)::BIGINT AS rows, avg(x) AS mean FROM long GROUP BY run_id, feature)
+SELECT r.run_id, r.feature, r.rows, r.mean, t.train_mean,
+       CASE WHEN t.sd IS NOT NULL AND t.sd <> 0 THEN (r.mean - t.train_mean) / t.sd END AS drift_z
+FROM r LEFT JOIN t USING (feature)
+"""
+
+
+# Per-run feature means against the train split's mean, in train deviations.
+FEATURE_DRIFT_BY_RUN_SQL = _drift_sql()

@@ -30,6 +30,7 @@ CASES = [
     (cr.tuning_fold_class_counts, cr.TUNING_FOLD_CLASS_COUNTS_SQL),
     (cr.population_standardized, cr.POPULATION_STANDARDIZED_SQL),
     (cr.quarantine_by_run, cr.QUARANTINE_BY_RUN_SQL),
+    (cr.feature_drift_by_run, cr.FEATURE_DRIFT_BY_RUN_SQL),
     (sr.score_calibration, sr.SCORE_CALIBRATION_SQL),
     (sr.score_consistency_problems, sr.SCORE_CONSISTENCY_PROBLEMS_SQL),
     (csv_reports.parsed_csv_lines, csv_reports.PARSED_CSV_LINES_SQL),
