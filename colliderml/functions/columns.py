@@ -43,14 +43,6 @@ def valid_label(c: str | Column = LABEL) -> Column:
     return _col(c).isin(0.0, 1.0)
 
 
-def all_of(conditions: list[Column]) -> Column:
-    """Conjunction built as a balanced tree, which keeps the optimizer's work small for many terms."""
-    if len(conditions) == 1:
-        return conditions[0]
-    mid = len(conditions) // 2
-    return all_of(conditions[:mid]) & all_of(conditions[mid:])
-
-
 def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
     """A row is usable for training: a 0/1 label and every feature finite within float range.
 
