@@ -121,8 +121,12 @@ SCORE_CLASSIFICATION_METRICS_SQL = _METRICS_SQL
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per model with exact AUC and four prediction metrics, positioned by AUC."""
-    rows = _evaluation_rows(spark, data_dir).persist()
+    """One row per model with exact AUC and four prediction metrics, positioned by AUC.
+
+    The two metric families read the distinct scored rows separately rather
+    than holding them cached for the rest of the session.
+    """
+    rows = _evaluation_rows(spark, data_dir)
     auc = ranking.exact_auc(rows, GROUP).select("model_name", F.col("auc").alias("roc_auc"))
     m = metrics.classification_metrics(rows, GROUP).select(
         "model_name", "accuracy", F.col("weighted_f1").alias("f1"),
