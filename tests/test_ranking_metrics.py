@@ -131,3 +131,14 @@ def test_metrics_equal_mllib_evaluators(spark, sf_dir):
         assert mine["positive_f1"] == pytest.approx(positive)
         exact = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="raw", numBins=0).evaluate(one)
         assert ranking.exact_auc(one, ["model_name"]).first()["auc"] == pytest.approx(exact, abs=1e-12)
+
+
+def test_binned_auc_stays_close_to_exact_when_coarsened(spark, data_root):
+    from colliderml.plans import score_reports
+
+    path = f"{data_root}/sf0.1"
+    exact = {r["model_name"]: r["auc"] for r in score_reports.score_exact_auc(spark, path).collect()}
+    binned = {r["model_name"]: r["auc"] for r in score_reports.score_binned_auc(spark, path).collect()}
+    assert exact.keys() == binned.keys()
+    for name, auc in exact.items():
+        assert abs(binned[name] - auc) < 0.005
