@@ -21,8 +21,9 @@ def cast_label(df: DataFrame, col: str = "label", to: str = "double") -> DataFra
     return df.withColumn(col, F.col(col).cast(to))
 
 
-def select_by_prefix(df: DataFrame, prefix: str = "f", before: tuple[str, ...] = (), after: tuple[str, ...] = ()) -> DataFrame:
-    """``before`` columns, then every other column whose name starts with ``prefix`` (case-sensitive), then ``after``."""
+def select_by_prefix(df: DataFrame, prefix: str = "f", before: tuple[str, ...] = (),
+                     after: tuple[str, ...] = ()) -> DataFrame:
+    """``before`` columns, then the other columns starting with ``prefix`` (case-sensitive), then ``after``."""
     fixed = set(before) | set(after)
     middle = [c for c in df.columns if c.startswith(prefix) and c not in fixed]
     return df.select(*before, *middle, *after)

@@ -77,5 +77,6 @@ def effective_params(meta: DataFrame) -> DataFrame:
         "model_name", "saved_at", F.col("p.key").alias("param_name"), F.col("p.value").alias("value"),
         F.lit("default").alias("source"),
     )
-    defaults_only = default_pairs.join(set_pairs.select("model_name", "param_name"), ["model_name", "param_name"], "left_anti")
+    keys = ["model_name", "param_name"]
+    defaults_only = default_pairs.join(set_pairs.select(*keys), keys, "left_anti")
     return set_pairs.unionByName(defaults_only)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def confusion_matrix(df: DataFrame, groups: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
+def confusion_matrix(df: DataFrame, groups: list[str], label: str = "label",
+                     prediction: str = "prediction") -> DataFrame:
     """Rows per observed (groups, label, prediction); pairs that never occur are absent."""
     return df.groupBy(*groups, label, prediction).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -72,7 +73,8 @@ def leaderboard(summary: DataFrame, by: str, name: str, position: str = "positio
     return summary.withColumn(position, F.row_number().over(w))
 
 
-def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int = 10, position: str = "position") -> DataFrame:
+def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int = 10,
+                  position: str = "position") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1.
 
     ``row_number() <= n`` is planned with a window group limit that keeps only

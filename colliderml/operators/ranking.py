@@ -111,7 +111,8 @@ def auc_from_ranked(ranked: DataFrame, groups: list[str]) -> DataFrame:
         F.sum(_exact(F.col("pos")) * _exact(F.lit(2) * F.col("neg_below") + F.col("neg"))).alias("_num"),
     )
     n1, n0 = F.col("positives"), F.col("negatives")
-    auc = F.when((n1 > 0) & (n0 > 0), F.col("_num").cast("double") / (F.lit(2.0) * n1.cast("double") * n0.cast("double")))
+    pairs = F.lit(2.0) * n1.cast("double") * n0.cast("double")
+    auc = F.when((n1 > 0) & (n0 > 0), F.col("_num").cast("double") / pairs)
     return agg.select(*groups, "positives", "negatives", auc.alias("auc"))
 
 

@@ -55,7 +55,8 @@ def standardize_population_columns(moments: dict[str, tuple[float, float]],
     return cols
 
 
-def array_to_columns(df: DataFrame, array_col: str, names: list[str] = FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+def array_to_columns(df: DataFrame, array_col: str, names: list[str] = FEATURES,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*keep, *[F.col(array_col)[i].alias(n) for i, n in enumerate(names)])
 
 

@@ -27,7 +27,8 @@ def test_dirty_lines(spark):
     # made-up landed lines covering header, short, long, junk and blank cases
     lines = ["label,f1,f2", "1.000000000000000000e+00,8.5e-01,-2.5e-01", "0.0,,1.5", "1.0,abc,2.0", "0.0,3.0",
              "1.0,1.0,2.0,9.0", "0.0,NaN,Inf", "", "   ", ",4.0,-Inf\r"]
-    df = spark.createDataFrame([("a.csv", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    df = spark.createDataFrame([("a.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "file_name string, line_no long, line string")
     parsed = parse_lines(df).orderBy("line_no").select("line_no", "label", "f1", "f2", "f3").collect()
     assert len(parsed) == 8
     assert [tuple(r)[1:3] for r in parsed][:6] == [(None, None), (1.0, 0.85), (0.0, None), (1.0, None), (0.0, 3.0),

@@ -85,7 +85,8 @@ def test_stream_profile_restart_counts_once(spark, scratch):
     base.write.parquet(f"{src}/p2")
     profile_stream(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")
     profile_stream(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")
-    got = {r["label"]: (r["rows"], r["rows_with_null_feature"]) for r in latest_profile(spark, f"{scratch}/out").collect()}
+    final = latest_profile(spark, f"{scratch}/out").collect()
+    got = {r["label"]: (r["rows"], r["rows_with_null_feature"]) for r in final}
     assert got == {1.0: (2, 0), 0.0: (2, 2), None: (2, 0)}
 
 

@@ -98,7 +98,9 @@ def test_score_problems(spark):
         (4, [0.0, 1.0], [0.6, 0.6], 0.0),
         (5, [0.0, 1.0], [0.3, 0.7], 0.0),
     ]
-    df = spark.createDataFrame(rows, "event_id long, raw_prediction array<double>, probability array<double>, prediction double")
+    df = spark.createDataFrame(
+        rows, "event_id long, raw_prediction array<double>, probability array<double>, prediction double"
+    )
     got = {(r[0], r[1]) for r in df.select("event_id", F.explode(metrics.score_problems())).collect()}
     assert got == {(2, "bad_length"), (3, "bad_probability"), (4, "bad_probability"), (4, "prediction_mismatch"),
                    (5, "prediction_mismatch")}

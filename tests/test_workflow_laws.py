@@ -94,7 +94,8 @@ def test_clean_feature_arrays_match_numpy(spark, data_root):
 
     for folder in ("sf0.01", "odd"):
         path = f"{data_root}/{folder}"
-        cur = events.current_rows(read_table(spark, path, "collisions").select("event_id", "ingested_at", "label", *FEATURES))
+        cols = ["event_id", "ingested_at", "label", *FEATURES]
+        cur = events.current_rows(read_table(spark, path, "collisions").select(*cols))
         flags = F.array(*[F.col(f).isNull() for f in FEATURES]).alias("null_flags")
         raw = cur.select("*", flags).toPandas().set_index("event_id").sort_index()
         got = collision_reports.cleaned_feature_arrays(spark, path).toPandas().set_index("event_id").sort_index()
@@ -140,7 +141,8 @@ def test_stream_scoring_survives_restarts(spark, sf_dir, scratch):
     streamed = KeyedTable(spark, table).read()
     latest_valid = events.current_rows(coll.where(valid_event()).select("event_id", "ingested_at", *FEATURES))
     model = modeling.load_model(model_path)
-    batch = model.transform(latest_valid).select("event_id", "ingested_at", vector_to_array("probability")[1].alias("p"))
+    p1 = vector_to_array("probability")[1].alias("p")
+    batch = model.transform(latest_valid).select("event_id", "ingested_at", p1)
     joined = streamed.join(batch, ["event_id", "ingested_at"], "full_outer")
     assert joined.where(F.col("p").isNull() | F.col("prob_class1").isNull()).count() == 0
     assert joined.where(F.abs(F.col("p") - F.col("prob_class1")) > 1e-12).count() == 0
