@@ -16,6 +16,28 @@ import numpy as np
 # The characters that tokenizers' patterns call white space (Unicode White_Space).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPANS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# White space other than single spaces and line feeds.
+UNUSUAL = ["  ", " \n", "\n ", "\n\n", *"\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
+SPECIAL = "<|endoftext|>"
+
+
+def spans(text: str) -> list[str]:
+    """The text cut before its white space, as the keys under which ids are kept.
+
+    A single space before a span is left out of its key, and a span that starts without one is marked by a space
+    at its end; splitting at spaces is several times faster than matching a pattern.
+    """
+    if not text:
+        return []
+    if text[0] in " \n" or any(mark in text for mark in UNUSUAL):
+        return [span[1:] if span[0] == " " and span[1:2] not in ("", "\n") and span[-1] != " " else span + " " for span in SPANS.findall(text)]
+    first, *rest = text.replace("\n", " \n").split(" ")
+    return [first + " ", *rest]
+
+
+def span_text(key: str) -> str:
+    """The text that a key of :func:`spans` stands for."""
+    return key[:-1] if key.endswith(" ") else key if key.startswith("\n") else " " + key
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,12 +48,14 @@ def tokenizer_path(name: str) -> str:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens count as ordinary text."""
 
-    def __init__(self, path: str, cache_size: int = 300_000):
+    def __init__(self, path: str, cache_size: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.separating = Tokenizer.from_file(path)  # this one takes SPECIAL as one token
+        self.separator = self.separating.token_to_id(SPECIAL)
         self.cache_size = cache_size
         self.cache: dict[str, bytes] = {}
 
@@ -43,15 +67,24 @@ class Encoder:
         return sum(len(self.cache[span]) for span in self._known(text)) // 4
 
     def _known(self, text: str) -> list[str]:
-        spans = SPANS.findall(text)
-        new = list(set(spans).difference(self.cache))
+        keys = spans(text)
+        new = [key for key in keys if key not in self.cache]
         if new:
             if len(self.cache) + len(new) > self.cache_size:
                 self.cache.clear()
-                new = list(set(spans))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.cache.update((span, np.array(e.ids, "<u4").tobytes()) for span, e in zip(new, found, strict=True))
-        return spans
+                new = keys
+            new = list(dict.fromkeys(new))
+            self.cache.update(zip(new, self._encode_all([span_text(key) for key in new]), strict=True))
+        return keys
+
+    def _encode_all(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. One call for all, with a special token between them, costs half of one call for each."""
+        if self.separator is None or any("<|" in part for part in parts):
+            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.array(self.separating.encode_batch_fast([SPECIAL.join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * np.flatnonzero(ids == self.separator)).tolist()
+        joined = ids.tobytes()
+        return [joined[start:end] for start, end in zip([0, *(cut + 4 for cut in cuts)], [*cuts, len(joined)], strict=True)]
 
 
 @lru_cache(maxsize=2)
