@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed decimal or scientific number, with optional spaces around it.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+# A signed decimal or scientific number, with optional spaces around it. ``\z`` is the very end; ``$`` would
+# also match before a final line-end character such as U+0085.
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def parse_number_field(field: Column) -> Column:
@@ -21,7 +22,7 @@ def parse_number_field(field: Column) -> Column:
         F.when(field == F.lit("NaN"), F.lit(float("nan")))
         .when(field == F.lit("Inf"), F.lit(float("inf")))
         .when(field == F.lit("-Inf"), F.lit(float("-inf")))
-        .when(field.rlike(NUMBER_PATTERN), F.trim(field).cast("double"))
+        .when(field.rlike(NUMBER_PATTERN), F.trim(field).try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 

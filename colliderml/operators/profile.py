@@ -64,10 +64,18 @@ def long_values(df: DataFrame, cols: list[str], name: str = "column_name", value
     return df.select(*keep, pairs.alias("_p")).select(*keep, f"_p.{name}", f"_p.{value}")
 
 
+def for_each_column(report: DataFrame, cols: list[str], name: str, counts: list[str]) -> DataFrame:
+    """``report`` with a row for every column name, also where there was no input: counts are then 0."""
+    zeros = [F.lit(0).cast("bigint").alias(c) if c in counts else F.lit(None).alias(c) for c in report.columns if c != name]
+    names = report.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias(name), *zeros)
+    rows = report.unionByName(names)  # one or two rows for each name
+    return rows.groupBy(name).agg(*[F.max(c).alias(c) for c in report.columns if c != name]).select(report.columns)
+
+
 def non_finite_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: NaN, +inf, -inf and finite-but-beyond-float32 counts, in one pass."""
     x = F.col("x")
-    return long_values(df, cols).groupBy("column_name").agg(
+    report = long_values(df, cols).groupBy("column_name").agg(
         F.count(F.when(F.isnan(x), 1)).alias("nan_count"),
         F.count(F.when(x == F.lit(INF), 1)).alias("pos_inf_count"),
         F.count(F.when(x == F.lit(-INF), 1)).alias("neg_inf_count"),
@@ -75,6 +83,7 @@ def non_finite_counts(df: DataFrame, cols: list[str]) -> DataFrame:
             "overflow_count"
         ),
     )
+    return for_each_column(report, cols, "column_name", ["nan_count", "pos_inf_count", "neg_inf_count", "overflow_count"])
 
 
 def data_quality_report(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -82,7 +91,7 @@ def data_quality_report(df: DataFrame, cols: list[str]) -> DataFrame:
     x = F.col("x")
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
     fx = F.when(finite, x)
-    return long_values(df, cols).groupBy("column_name").agg(
+    report = long_values(df, cols).groupBy("column_name").agg(
         F.count(F.when(x.isNull(), 1)).alias("null_count"),
         F.count(F.when(F.isnan(x), 1)).alias("nan_count"),
         F.count(F.when(F.abs(x) == F.lit(INF), 1)).alias("inf_count"),
@@ -91,6 +100,7 @@ def data_quality_report(df: DataFrame, cols: list[str]) -> DataFrame:
         F.max(fx).alias("max_finite"),
         F.avg(fx).alias("mean_finite"),
     )
+    return for_each_column(report, cols, "column_name", ["null_count", "nan_count", "inf_count", "finite_count"])
 
 
 def duplicate_rows_summary(df: DataFrame, key: str = "event_id", version: str = "ingested_at") -> DataFrame:

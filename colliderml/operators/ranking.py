@@ -141,17 +141,17 @@ def binned_auc(df: DataFrame, groups: list[str], score: str = "score", label: st
                num_bins: int = 1000, num_buckets: int | None = None) -> DataFrame:
     """Trapezoid ROC AUC per group on a curve coarsened to at most ``num_bins`` points.
 
-    Consecutive distinct scores are grouped into bins of equal numbers of
-    distinct scores; with no more than ``num_bins`` distinct scores every bin
+    Consecutive distinct scores are grouped into bins of about equal numbers of
+    rows, so a score that many rows share has a bin of its own; with no more than ``num_bins`` distinct scores every bin
     holds one score and the value is exact. ``num_bins <= 0`` means no
     coarsening (the exact AUC). Null for a group missing a class.
     """
     if num_bins <= 0:
         return exact_auc(df, groups, score, label, num_buckets).select(*groups, "auc")
     ranked = ranked_score_counts(score_counts(df, groups, score, label), groups, score, num_buckets)
-    per_group = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_nd"))
+    per_group = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_nd"), F.sum("n").alias("_rows"))
     nd = F.col("_nd")
-    bin_ = F.when(nd > F.lit(num_bins), F.floor(F.col("distinct_below") * F.lit(num_bins) / nd)).otherwise(
+    bin_ = F.when(nd > F.lit(num_bins), F.floor(F.col("rows_below") * F.lit(num_bins) / F.col("_rows"))).otherwise(
         F.col("distinct_below")
     )
     bins = (

@@ -20,13 +20,14 @@ from colliderml.functions import FEATURES
 
 def feature_moments(df: DataFrame, features: list[str] = FEATURES, by: list[str] | None = None) -> DataFrame:
     """Rows, mean and sample standard deviation per feature (and per ``by`` group), one row each."""
-    from colliderml.operators.profile import long_values
+    from colliderml.operators.profile import for_each_column, long_values
 
     by = by or []
     long = long_values(df, features, name="feature", keep=tuple(by))
-    return long.groupBy(*by, "feature").agg(
+    moments = long.groupBy(*by, "feature").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
     )
+    return moments if by else for_each_column(moments, features, "feature", ["rows"])
 
 
 def population_moments(df: DataFrame, features: list[str] = FEATURES) -> dict[str, tuple[float, float]]:

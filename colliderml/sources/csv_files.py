@@ -8,20 +8,21 @@ trailing fields are null and extra fields are ignored. Fields follow
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from colliderml.functions import NUMERIC_COLUMNS, is_parsable_field, parse_number_field
 
 RAW_SCHEMA = StructType([StructField(c, DoubleType(), True) for c in NUMERIC_COLUMNS])
-TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in NUMERIC_COLUMNS])
 WIDTH = len(NUMERIC_COLUMNS)
 
 
 def line_body(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(body: Column) -> Column:
@@ -91,40 +92,15 @@ def land_lines(lines: DataFrame, folder: str, file_col: str = "file_name", order
     return folder
 
 
-def csv_reader(spark: SparkSession, schema: StructType = TEXT_SCHEMA):
-    """A CSV reader with a fixed positional schema: no header, no inference, no quoting."""
-    return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("sep", ",")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-    )
-
-
-def type_text_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Turn the 29 text columns read from CSV into doubles with the field rule."""
-    return df.select(*keep, *[parse_number_field(F.col(c)).alias(c) for c in NUMERIC_COLUMNS])
-
-
-def read_landed_csv(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Read landed headerless CSV files into the 29 double columns (plus ``keep`` columns).
+def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, sep: str = ",") -> DataFrame:
+    """Read headerless CSV by position into ``schema``; double columns follow the field rule, bad fields are null.
 
-    Fields are read as text by the fixed schema and typed by the same rule as
-    :func:`parse_lines`, so both paths agree on every field.
+    Lines end at line feeds only: a carriage return or another line-end character within a line is part of it.
     """
-    return type_text_columns(csv_reader(spark).csv(folder), keep)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, sep: str = ",") -> DataFrame:
-    """Read headerless CSV by position into ``schema``; double columns follow the field rule, bad fields are null."""
-    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = csv_reader(spark, text).option("sep", sep).csv(path)
-    cols = [
-        (parse_number_field(F.col(f.name)) if isinstance(f.dataType, DoubleType) else F.col(f.name).cast(f.dataType))
-        .alias(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols)
+    body = line_body(F.col("value"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(body.alias("body")).where(~is_blank(F.col("body")))
+    fields = F.split("body", re.escape(sep), -1)
+    return lines.select(*(
+        (parse_number_field(F.get(fields, i)) if isinstance(f.dataType, DoubleType) else F.get(fields, i).try_cast(f.dataType)).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ))

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql.types import StringType, StructField, StructType
-
+from colliderml.functions import NUMERIC_COLUMNS
 from colliderml.sources import read_table, work_dir
-from colliderml.sources.csv_files import TEXT_SCHEMA, land_lines, type_text_columns
-
-LANDED_SCHEMA = StructType([*TEXT_SCHEMA.fields, StructField("file_name", StringType(), True)])
+from colliderml.sources.csv_files import land_lines, parse_lines
 
 
 def ingest_stream(spark: SparkSession, inbox: str, table: str, checkpoint: str,
@@ -21,11 +18,10 @@ def ingest_stream(spark: SparkSession, inbox: str, table: str, checkpoint: str,
     the appended table exactly-once across restarts. Runs until the files
     present are processed (availableNow) and returns the finished query.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("sep", ",").option("quote", "").option("header", False)
+    reader = spark.readStream.schema("value string, file_name string").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(inbox)
-    rows = type_text_columns(stream, keep=("file_name",))
+    rows = parse_lines(reader.text(inbox), "value", keep=("file_name",))
     query = (
         rows.writeStream.format("parquet")
         .option("path", table)
@@ -43,7 +39,7 @@ def streamed_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_ingest")
     land_lines(read_table(spark, data_dir, "csv_lines"), f"{out}/inbox")
     ingest_stream(spark, f"{out}/inbox", f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select("file_name", *[c for c in TEXT_SCHEMA.fieldNames()])
+    return spark.read.parquet(f"{out}/table").select("file_name", *NUMERIC_COLUMNS)
 
 
 
@@ -51,7 +47,7 @@ def streamed_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed_csv_sql() -> str:
     from colliderml.plans.csv_reports import PARSED_CSV_LINES_SQL
 
-    cols = ", ".join(TEXT_SCHEMA.fieldNames())
+    cols = ", ".join(NUMERIC_COLUMNS)
     return f"SELECT file_name, {cols} FROM ({PARSED_CSV_LINES_SQL})"
 
 

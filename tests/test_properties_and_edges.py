@@ -69,5 +69,5 @@ def test_empty_inputs(spark):
     nulls = profile.null_counts(empty.select("score", "label")).first()
     assert (nulls["score"], nulls["label"]) == (0, 0)
     quality = {r["column_name"]: r for r in profile.data_quality_report(empty, ["score"]).collect()}
-    assert quality == {} or quality["score"]["finite_count"] == 0
+    assert quality["score"]["finite_count"] == 0
     assert profile.row_counts({"t": empty}).first()["rows"] == 0
