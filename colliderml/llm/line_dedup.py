@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colliderml.sources.storage import work_dir
+
 SPACES = r"[ \t-\r]+"
 RARITY_BUCKETS = 1 << 16
 TOKEN_BITS = 56  # of a 63-bit word key; the bits above hold the word's frequency class
@@ -45,10 +47,9 @@ def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
     return hashed.where(F.size("hashes") >= min_words)
 
 
-def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
-    """Lines of ``firsts`` (place, size, sketch, prefix) that are similar to an earlier one: doc_key, line_no."""
-    postings = firsts.select("place", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
-    earlier = postings.select("word", *(F.col(name).alias(f"earlier_{name}") for name in ("place", "size", "sketch", "at")))
+def _candidates(postings: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of places that share a word and pass the length, positional and sketch filters."""
+    earlier = earlier.select("word", *(F.col(name).alias(f"earlier_{name}") for name in ("place", "size", "sketch", "at")))
     sizes = F.col("size") + F.col("earlier_size")
     shared = F.ceil(F.lit(similarity / (1 + similarity)) * sizes - 1e-9)
     left_over = F.least(F.col("size") - F.col("at"), F.col("earlier_size") - F.col("earlier_at"))
@@ -58,7 +59,11 @@ def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float)
         & (left_over >= shared)
         & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("earlier_sketch"))) <= sizes - 2 * shared)
     )
-    pairs = pairs.select("place", "earlier_place").distinct()
+    return pairs.select("place", "earlier_place").distinct()
+
+
+def _verified(keyed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The later places of pairs whose lines are similar, judged on their words."""
     places = pairs.select(F.explode(F.array("place", "earlier_place")).alias("place"))
     wanted = places.groupBy(F.col("place.doc_key").alias("doc_key")).agg(F.collect_set("place.line_no").alias("line_nos"), F.first("place.doc_id").alias("doc_id"))
     picked = _let(F.split("text", "\n"), lambda lines: F.transform("line_nos", lambda i: F.struct(i.alias("line_no"), _words(F.get(lines, i)).alias("words"))))
@@ -70,6 +75,21 @@ def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float)
     return both.where(similar).select("place").distinct()
 
 
+def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Places of ``firsts`` (place, size, sketch, prefix) whose lines are similar to an earlier one.
+
+    Each line is first compared with the earliest line of each of its words alone, which settles most copies of a
+    much repeated line. Only lines that this leaves are compared with all earlier ones.
+    """
+    postings = firsts.select("place", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+    earliest = postings.groupBy("word").agg(F.min(F.struct("place", "size", "sketch", "at")).alias("one"), F.count("*").alias("lines"))
+    settled = _verified(keyed, _candidates(postings, earliest.where("lines > 1").select("word", "one.*"), similarity), similarity)
+    settled.write.parquet(f"{folder}/settled")
+    settled = keyed.sparkSession.read.schema(settled.schema).parquet(f"{folder}/settled")
+    left = postings.join(settled, "place", "left_anti")
+    return settled.unionAll(_verified(keyed, _candidates(left, postings, similarity), similarity))
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 5) -> DataFrame:
     """Remove each line that equals or resembles an earlier one, over all documents in order of doc_id.
 
@@ -97,7 +117,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: i
         F.slice(F.sort_array(F.transform("hashes", key)), 1, (n - F.ceil(F.lit(similarity) * n - 1e-9) + 1).cast("int")).alias("prefix"),
     )
     firsts = described.groupBy("high", "low").agg(F.min(F.struct("place", "size", "sketch", "prefix")).alias("one")).select("one.*")
-    kept = firsts.join(_similar_later_lines(keyed, firsts, similarity), "place", "left_anti")
+    folder = work_dir(docs.sparkSession, "line-dedup")
+    firsts.write.parquet(f"{folder}/firsts")
+    firsts = docs.sparkSession.read.schema(firsts.schema).parquet(f"{folder}/firsts")
+    kept = firsts.join(_similar_later_lines(keyed, firsts, similarity, folder), "place", "left_anti")
     kept = kept.groupBy(F.col("place.doc_key").alias("kept_key")).agg(F.collect_list("place.line_no").alias("kept_lines"))
     whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("kept_key")).join(kept, "kept_key", "left")
 
