@@ -7,7 +7,7 @@ equal in (event_id, ingested_at) are identical copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colliderml.functions import FEATURES, FLOAT32_MAX, LABEL, valid_event
@@ -35,12 +35,22 @@ def valid_current_events(collisions: DataFrame, extra: tuple[str, ...] = ()) ->
     return cur.where(valid_event()).select("event_id", *extra, LABEL, *FEATURES)
 
 
-def _count_features(pred, features: list[str] = FEATURES) -> F.Column:
+def valid_current_labels(collisions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """event_id, ``extra`` columns and label of the current rows that pass :func:`valid_event`.
+
+    For uses that need no feature values: each delivery is judged where it is
+    read, so the shuffle on event_id carries one flag instead of 28 features.
+    """
+    judged = collisions.select("event_id", "ingested_at", *extra, LABEL, valid_event().alias("_valid"))
+    return current_rows(judged).where("_valid").select("event_id", *extra, LABEL)
+
+
+def _count_features(pred, features: list[str] = FEATURES) -> Column:
     return sum((F.when(pred(F.col(f)), 1).otherwise(0) for f in features), F.lit(0)).cast("int")
 
 
-def invalid_checks(cur: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Failed validity checks of current rows (event_id, run_id, ingested_at, label, f1..f28).
+def failed_checks(features: list[str] = FEATURES) -> Column:
+    """A row's failed validity checks, as an array of (reason, bad_features).
 
     Reasons: label_null, label_out_of_domain, feature_null, feature_nan,
     feature_infinite and feature_overflow (finite but beyond single precision).
@@ -67,17 +77,27 @@ def invalid_checks(cur: DataFrame, features: list[str] = FEATURES) -> DataFrame:
         F.when(n > 0, F.struct(F.lit(reason).alias("reason"), n.alias("bad_features")))
         for reason, n in counts.items()
     ]
-    failed = F.filter(F.array(*checks), lambda s: s.isNotNull())
-    return (
-        cur.select("event_id", "run_id", "ingested_at", F.explode(failed).alias("check"))
-        .select("event_id", "run_id", "ingested_at", "check.reason", "check.bad_features")
-    )
+    return F.filter(F.array(*checks), lambda s: s.isNotNull())
+
+
+def _one_row_per_check(cur: DataFrame, failed: Column) -> DataFrame:
+    keys = ["event_id", "run_id", "ingested_at"]
+    return cur.select(*keys, F.explode(failed).alias("check")).select(*keys, "check.reason", "check.bad_features")
+
+
+def invalid_checks(cur: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """One row per failed check of current rows (event_id, run_id, ingested_at, label, f1..f28)."""
+    return _one_row_per_check(cur, failed_checks(features))
 
 
 def invalid_event_report(collisions: DataFrame) -> DataFrame:
-    """Every current event that fails a validity check, one row per failed check."""
-    cur = current_rows(collisions.select("event_id", "run_id", "ingested_at", LABEL, *FEATURES))
-    return invalid_checks(cur)
+    """Every current event that fails a validity check, one row per failed check.
+
+    Deliveries are checked before the latest of each event is found, so only
+    the short list of failed checks is shuffled.
+    """
+    checked = collisions.select("event_id", "run_id", "ingested_at", failed_checks().alias("failed"))
+    return _one_row_per_check(current_rows(checked), F.col("failed"))
 
 
 def clean_feature_arrays(collisions: DataFrame) -> DataFrame:

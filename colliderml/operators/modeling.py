@@ -54,7 +54,12 @@ def as_vectors(df: DataFrame, array_col: str = "scaled_features", out: str = FEA
 
 
 def fit(estimator: Estimator, train: DataFrame, params: dict | None = None):
-    """Fit on ``train``, keeping the input cached for the iterations and released afterwards."""
+    """Fit on ``train``, keeping the input cached for the iterations and released afterwards.
+
+    Logistic regression caches its own blocks of rows, so its input is not cached again.
+    """
+    if isinstance(estimator, LogisticRegression):
+        return estimator.fit(train, params) if params else estimator.fit(train)
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(cached, params) if params else estimator.fit(cached)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from colliderml.functions import FEATURES, LABEL, NUMERIC_COLUMNS
 from colliderml.operators import events, profile, sampling, scaling
 from colliderml.plans.sql_text import CURRENT_ROWS, VALID_CURRENT, keyed_uniform_sql
-from colliderml.sources import read_table
+from colliderml.sources import read_table, work_dir
 
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -176,7 +176,7 @@ VALID_FEATURE_MOMENTS_BY_LABEL_SQL = "\nUNION ALL\n".join(
 )
 
 
-def valid_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def valid_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
     """Approximate 1%, 25%, 50%, 75% and 99% quantiles of each feature over valid current events.
 
     One aggregation of mergeable quantile sketches (relative rank error
@@ -194,9 +194,13 @@ def _with_split(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ())
     return sampling.keyed_split(_valid_current(spark, data_dir, extra))
 
 
+def _labels_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.keyed_split(events.valid_current_labels(_collisions(spark, data_dir)))
+
+
 def keyed_split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current events assigned to train or test by u(42, event_id) < 0.8."""
-    return _with_split(spark, data_dir).select("event_id", "split")
+    return _labels_with_split(spark, data_dir).select("event_id", "split")
 
 
 KEYED_SPLIT_ASSIGNMENT_SQL = f"""
@@ -211,13 +215,13 @@ def seeded_split_assignment(spark: SparkSession, data_dir: str, seed: int = 42)
     Rows are sorted by event_id inside each partition before drawing, so the
     same input and partitioning give the same split on every run.
     """
-    valid = _valid_current(spark, data_dir).select("event_id").sortWithinPartitions("event_id")
+    valid = events.valid_current_labels(_collisions(spark, data_dir)).select("event_id").sortWithinPartitions("event_id")
     return sampling.seeded_split(valid, (0.8, 0.2), seed).select("event_id", "split")
 
 
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current events per keyed split and class."""
-    return _with_split(spark, data_dir).groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("rows"))
+    return _labels_with_split(spark, data_dir).groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
 
 SPLIT_CLASS_COUNTS_SQL = f"""
@@ -229,7 +233,7 @@ FROM ({VALID_CURRENT}) GROUP BY ALL
 
 def keyed_tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5% keyed sample of valid current events of both splits, flagging the nested 2% sample."""
-    rows = sampling.keyed_sample(_with_split(spark, data_dir), 0.05)
+    rows = sampling.keyed_sample(_labels_with_split(spark, data_dir), 0.05)
     u = F.col("_u")
     return (
         rows.withColumn("_u", sampling.keyed_uniform(sampling.SAMPLE_SALT, "event_id"))
@@ -246,13 +250,13 @@ FROM ({VALID_CURRENT}) WHERE {keyed_uniform_sql('sample42')} < 0.05
 
 def seeded_train_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """A seeded 5% Bernoulli sample, without replacement, of the keyed train split."""
-    train = _with_split(spark, data_dir).where(F.col("split") == "train").select("event_id", LABEL)
+    train = _labels_with_split(spark, data_dir).where(F.col("split") == "train").select("event_id", LABEL)
     return sampling.seeded_sample(train.sortWithinPartitions("event_id"), fraction, seed)
 
 
 def train_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each valid current train event in fold floor(k * u(fold42, event_id))."""
-    train = _with_split(spark, data_dir).where(F.col("split") == "train")
+    train = _labels_with_split(spark, data_dir).where(F.col("split") == "train")
     return sampling.assign_folds(train, k).select("event_id", "fold")
 
 
@@ -264,7 +268,7 @@ FROM ({VALID_CURRENT}) WHERE {keyed_uniform_sql('42')} < 0.8
 
 def tuning_fold_class_counts(spark: SparkSession, data_dir: str, k: int = 3, fraction: float = 0.05) -> DataFrame:
     """Rows per fold and class inside the 5% train sample used for forest tuning."""
-    train = _with_split(spark, data_dir).where(F.col("split") == "train")
+    train = _labels_with_split(spark, data_dir).where(F.col("split") == "train")
     sample = sampling.assign_folds(sampling.keyed_sample(train, fraction), k)
     return sample.groupBy("fold", LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -278,7 +282,9 @@ GROUP BY ALL
 
 def population_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current events of both splits standardised with train mean and population deviation."""
-    rows = _with_split(spark, data_dir)
+    folder = work_dir(spark, "population-standardized")
+    _with_split(spark, data_dir).write.parquet(folder)  # read twice: for the moments and for the result
+    rows = spark.read.schema("event_id bigint, " + ", ".join(f"{c} double" for c in NUMERIC_COLUMNS) + ", split string").parquet(folder)
     moments = scaling.population_moments(rows.where(F.col("split") == "train"))
     cols = scaling.standardize_population_columns(moments)
     return rows.select("event_id", "split", F.array(*cols).alias("scaled"))

@@ -9,7 +9,7 @@ NaN and infinities replaced by 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colliderml.operators import events, metrics, ranking, scores
@@ -146,11 +146,16 @@ FROM ({_METRICS_SQL}) m LEFT JOIN ({SCORE_EXACT_AUC_SQL}) a USING (model_name)
 
 
 def score_top_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Per model, the ``n`` events with the highest class-1 probability (ties to smaller event_id)."""
+    """Per model, the ``n`` events with the highest class-1 probability (ties to smaller event_id).
+
+    Copies of a row tie exactly, so the first ``n`` ranks hold all copies of the
+    first ``n`` events, and only these few rows need removing copies.
+    """
     p1 = scores.class1_probability()
-    kept = _scores(spark, data_dir).where(p1.isNotNull() & ~F.isnan(p1))
-    rows = scores.distinct_scores(kept, p1.alias("prob_class1"), "label")
-    top = metrics.top_per_group(rows, GROUP, [F.col("prob_class1").desc(), F.col("event_id").asc()], n)
+    rows = _scores(spark, data_dir).select("event_id", *GROUP, p1.alias("prob_class1"), "label").where("prob_class1 is not null and not isnan(prob_class1)")
+    order = [F.col("prob_class1").desc(), F.col("event_id").asc()]
+    first = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*GROUP).orderBy(*order))).where(F.col("_rank") <= n)
+    top = metrics.top_per_group(scores.distinct_scores(first, "prob_class1", "label"), GROUP, order, n)
     return top.select("model_name", F.col("position").cast("int"), "event_id", "prob_class1", "label")
 
 

@@ -21,15 +21,10 @@ from colliderml.plans.features import PreparedFeatures, prepared_features
 from colliderml.sources import read_table, work_dir
 
 
-def tuning_samples(spark: SparkSession, prepared: PreparedFeatures, fraction: float, k: int):
-    """(train sample with folds, test sample), both as model-input vectors, cached and counted."""
-    train = sampling.keyed_sample(prepared.split(spark, "train").select("event_id", LABEL, "scaled_features"), fraction)
-    train = modeling.as_vectors(sampling.assign_folds(train, k)).persist()
-    test = sampling.keyed_sample(prepared.split(spark, "test").select("event_id", LABEL, "scaled_features"), fraction)
-    test = modeling.as_vectors(test).persist()
-    train.count()
-    test.count()
-    return train, test
+def tuning_sample(spark: SparkSession, prepared: PreparedFeatures, split: str, fraction: float, k: int) -> DataFrame:
+    """The keyed sample of a split as model-input vectors, with its folds."""
+    rows = prepared.split(spark, split).select("event_id", LABEL, "scaled_features")
+    return modeling.as_vectors(sampling.assign_folds(sampling.keyed_sample(rows, fraction), k))
 
 
 def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dict[str, list], fraction: float,
@@ -38,9 +33,10 @@ def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dic
 
     Each result is (params, mean_cv_auc, is_best, test_auc); test_auc is set
     for the best candidate only. The sample sizes (``sample_rows``) and the
-    refitted best model (``best_model``) are written under ``out_dir``.
+    refitted best model (``best_model``) are written under ``out_dir``. The model
+    is saved with the feature scaling, so it scores raw f1..f28.
     """
-    train, test = tuning_samples(spark, prepared, fraction, k)
+    train, test = (tuning_sample(spark, prepared, split, fraction, k).persist() for split in ("train", "test"))
     sizes = [("train_sample", train.count()), ("test_sample", test.count())]
     spark.createDataFrame(sizes, "sample string, rows long").write.parquet(f"{out_dir}/sample_rows")
     try:
@@ -51,7 +47,7 @@ def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dic
         means = [float(m) for m in cv_model.avgMetrics]
         best = max(range(len(means)), key=lambda i: (means[i], -i))
         test_auc = tuning.ExactAucEvaluator().evaluate(cv_model.bestModel.transform(test))
-        cv_model.bestModel.write().save(f"{out_dir}/best_model")
+        modeling.save_model(modeling.with_scaling(prepared.feature_model(), cv_model.bestModel), f"{out_dir}/best_model")
         return [(c, means[i], i == best, test_auc if i == best else None) for i, c in enumerate(candidates)]
     finally:
         train.unpersist()
@@ -107,8 +103,7 @@ def stored_space_search(spark: SparkSession, data_dir: str, space_name: str = "l
         return spark.createDataFrame([], schema)
     estimator = modeling.ESTIMATORS[grid[0]["estimator"]]()
     prepared = prepared_features(spark, data_dir)
-    train, test = tuning_samples(spark, prepared, fraction, k)
-    test.unpersist()
+    train = tuning_sample(spark, prepared, "train", fraction, k).persist()
     try:
         maps = tuning.param_maps(estimator, [dict(r["params"]) for r in grid])
         cv_model = tuning.cross_validate(train, estimator, maps, k, parallelism=min(4, len(maps)))
