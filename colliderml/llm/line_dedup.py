@@ -1,5 +1,8 @@
 """Removing repeated lines with an exact set-similarity join, in DataFrame functions only.
 
+Lines of the same set of words are one entry, kept at its earliest place. Small sets need no more: at a similarity
+of 0.9, sets of fewer than nine words resemble none but their equals. For larger ones, the join finds similar sets.
+
 A line's words are ordered from rare to frequent. Two lines of a given Jaccard similarity must share a word among
 the first few of either (prefix filter), at places that leave enough words to agree on (positional filter), and
 have like sizes (length filter). A 64-bit parity sketch of each word set bounds from below how many words differ.
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from colliderml.sources.storage import work_dir
 
 SPACES = r"[ \t-\r]+"
+NOT_SPACE = r"[^ \t-\r]"
 RARITY_BUCKETS = 1 << 16
 TOKEN_BITS = 56  # of a 63-bit word key; the bits above hold the word's frequency class
 
@@ -40,11 +44,11 @@ def _frequency_classes(lines: DataFrame) -> bytes:
     return bytes(classes)
 
 
-def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` distinct words, with hashes of its words."""
-    lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select("doc_id", "doc_key", "line_no", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"), F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)).alias("hashes"))
-    return hashed.where(F.size("hashes") >= min_words)
+def _lines(keyed: DataFrame) -> DataFrame:
+    """Every line that has a word, with two hashes of its set of words and one of each word."""
+    lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(NOT_SPACE))
+    sets = lines.select("doc_id", "doc_key", "line_no", F.sort_array(_words(F.col("line"))).alias("words"))
+    return sets.select("doc_id", "doc_key", "line_no", F.xxhash64("words").alias("high"), F.xxhash64(F.lit(1), "words").alias("low"), F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
 
 
 def _candidates(postings: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
@@ -90,16 +94,16 @@ def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float,
     return settled.unionAll(_verified(keyed, _candidates(left, postings, similarity), similarity))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """Remove each line that equals or resembles an earlier one, over all documents in order of doc_id.
 
     Lines resemble each other where the Jaccard similarity of their sets of words is at least ``similarity``. A line
-    is judged against all earlier lines, whether these are removed or not. Lines of fewer than ``min_words``
-    different words stay. Returns the rows of ``docs`` with the remaining lines as ``text``: null stays null, and a
-    text may become empty. Rows that repeat a document whole are treated alike.
+    is judged against all earlier lines, whether these are removed or not. Lines without words stay.
+    Returns the rows of ``docs`` with the remaining lines as ``text``: null stays null, and a text may become empty.
+    Rows that repeat a document whole are treated alike.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
-    lines = _lines(keyed, min_words)
+    lines = _lines(keyed)
     classes = F.lit(_frequency_classes(lines))
 
     def key(h: Column) -> Column:
@@ -108,13 +112,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: i
         return F.shiftleft(frequency, TOKEN_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
 
     n = F.size("hashes")
+    has_neighbours = n >= F.lit(similarity) * (n + 1) - 1e-9  # a set that differs shares at most n of n + 1 words
     described = lines.select(
         "high",
         "low",
         F.struct("doc_id", "doc_key", "line_no").alias("place"),
         n.alias("size"),
         F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).alias("sketch"),
-        F.slice(F.sort_array(F.transform("hashes", key)), 1, (n - F.ceil(F.lit(similarity) * n - 1e-9) + 1).cast("int")).alias("prefix"),
+        F.when(has_neighbours, F.slice(F.sort_array(F.transform("hashes", key)), 1, (n - F.ceil(F.lit(similarity) * n - 1e-9) + 1).cast("int"))).alias("prefix"),
     )
     firsts = described.groupBy("high", "low").agg(F.min(F.struct("place", "size", "sketch", "prefix")).alias("one")).select("one.*")
     folder = work_dir(docs.sparkSession, "line-dedup")
@@ -125,8 +130,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: i
     whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("kept_key")).join(kept, "kept_key", "left")
 
     def rest(lines: Column) -> Column:
-        short = F.filter(F.transform(lines, lambda line, i: F.when(F.size(_words(line)) < min_words, i)), lambda i: i.isNotNull())
-        numbers = F.array_sort(F.concat(short, F.coalesce("kept_lines", F.array().cast("array<int>"))))
+        blank = F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike(NOT_SPACE), i)), lambda i: i.isNotNull())
+        numbers = F.array_sort(F.concat(blank, F.coalesce("kept_lines", F.array().cast("array<int>"))))
         return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
 
     text = _let(F.split("row.text", "\n"), rest)

@@ -106,8 +106,8 @@ def test_later_similar_lines_go(docs, rows):
         kept = []
         for line in (text or "").split("\n"):
             words = frozenset(WORD.findall(line))
-            known = len(words) >= 5 and any(10 * len(words & s) >= 9 * len(words | s) for s in seen)
-            if len(words) >= 5:
+            known = any(10 * len(words & s) >= 9 * len(words | s) for s in seen)
+            if words:
                 seen.append(words)
             if not known:
                 kept.append(line)
@@ -117,6 +117,12 @@ def test_later_similar_lines_go(docs, rows):
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
 
+def test_repeated_lines_of_few_words_go(spark):
+    texts = ["Read more\n\nla la la la la la\na b c d e f g h i", "Read more\n\nnew\nla la la la la la", "Read\na b c d e f g h i j\na b c d e f g h"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {0: texts[0], 1: "\nnew", 2: "Read\na b c d e f g h"}
+
+
 def test_leaks_are_found_and_removed(spark, docs, rows):
     item = rows[20][1]
     items = spark.createDataFrame([(7, item.upper()), (8, None), (9, "short"), (None, item)], "item_id bigint, text string")
