@@ -3,7 +3,7 @@
 An item that occurs in a document with at most k edits, cut into k + 1 pieces, has at least one piece there
 unchanged. One pass over the document finds all exact pieces of all items (Aho-Corasick). Where the text around a
 hit shares enough five-character strings with the item, Myers' bit-parallel algorithm computes the item's edit
-distance to the best-matching stretch of that text.
+distance to the best-matching stretch of that text. Short items are searched as whole words without edits.
 """
 
 from __future__ import annotations
@@ -54,12 +54,13 @@ def substring_distance(pattern: str, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds (item number, distance) of every item in a text."""
+    """Finds (item number, distance) of every item in a text; items under ``min_chars`` only unchanged, as whole words."""
 
-    def __init__(self, items: list[str], error_rate: float):
+    def __init__(self, items: list[str], error_rate: float, min_chars: int = 0):
         import ahocorasick
 
-        self.items, self.budgets = items, [int(len(item) * error_rate) for item in items]
+        self.items, self.min_chars = items, min_chars
+        self.budgets = [int(len(item) * error_rate) if len(item) >= min_chars else 0 for item in items]
         self.grams = [frozenset(grams(item)) for item in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (item, errors) in enumerate(zip(items, self.budgets, strict=True)):
@@ -72,9 +73,14 @@ class ItemFinder:
         self.pieces.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
+        out = {}
         stretches: dict[int, list[list[int]]] = {}
         for at, where in self.pieces.iter(text):
             for number, end in where:
+                if len(self.items[number]) < self.min_chars:  # one piece, the whole item
+                    if text[at - end : at - end + 1] in ("", " ") and text[at + 1 : at + 2] in ("", " "):
+                        out[number] = 0
+                    continue
                 errors = self.budgets[number]
                 start = max(0, at + 1 - end - errors)
                 stop = at + 1 - end + len(self.items[number]) + errors
@@ -83,7 +89,6 @@ class ItemFinder:
                     found[-1][0], found[-1][1] = min(found[-1][0], start), max(found[-1][1], stop)
                 else:
                     found.append([start, stop])
-        out = {}
         for number, found in stretches.items():
             distances = [substring_distance(self.items[number], text[start:stop]) for start, stop in found if self._may_match(number, text[start:stop])]
             if distances and min(distances) <= self.budgets[number]:
@@ -96,7 +101,7 @@ class ItemFinder:
         return len(wanted.intersection(grams(text))) >= len(wanted) - GRAM * self.budgets[number]
 
 
-def item_blocks(items: DataFrame, min_chars: int, block_chars: int) -> list[list[tuple[int, str]]]:
+def item_blocks(items: DataFrame, block_chars: int) -> list[list[tuple[int, str]]]:
     """Normalized items in blocks of bounded size, each fetched on its own."""
     usable = items.where("text is not null").select("item_id", "text")
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -104,30 +109,31 @@ def item_blocks(items: DataFrame, min_chars: int, block_chars: int) -> list[list
     out = []
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # about block_chars characters
-        out.append(sorted({(row.item_id, text) for row in rows if len(text := normalized(row.text)) >= min_chars and row.item_id is not None}))
+        out.append(sorted({(row.item_id, text) for row in rows if (text := normalized(row.text))}))
     return [block for block in out if block]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_chars: int = 40, block_chars: int = 20_000_000) -> DataFrame:
     """One row per document and test item that occurs in it with at most ``error_rate`` edits per character.
 
-    Texts are compared in lower case and without punctuation. Items of fewer than ``min_chars`` characters are
-    left out: they occur in clean text too. A large set of items is searched in blocks of ``block_chars``
+    Texts are compared in lower case and without punctuation. Items of fewer than ``min_chars`` characters
+    must occur unchanged and as whole words, as a few edits turn them into other text. Items without an id, or
+    without a letter or digit, are left out. A large set of items is searched in blocks of ``block_chars``
     characters, one pass over the documents for each. Null texts hold nothing; each copy of a repeated document
     has rows of its own.
     """
     found = None
-    for block in item_blocks(items, min_chars, block_chars):
-        part = map_rows(docs, ["doc_id", "text"], _searcher(block, error_rate), LEAKS)
+    for block in item_blocks(items.where("item_id is not null"), block_chars):
+        part = map_rows(docs, ["doc_id", "text"], _searcher(block, error_rate, min_chars), LEAKS)
         found = part if found is None else found.unionAll(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, distance bigint, error_budget bigint")
     return found
 
 
-def _searcher(block: list[tuple[int, str]], error_rate: float):
+def _searcher(block: list[tuple[int, str]], error_rate: float, min_chars: int):
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        finder = ItemFinder([text for _, text in block], error_rate)
+        finder = ItemFinder([text for _, text in block], error_rate, min_chars)
         for batch in batches:
             rows = [
                 (doc_id, block[number][0], distance, finder.budgets[number])
@@ -140,15 +146,15 @@ def _searcher(block: list[tuple[int, str]], error_rate: float):
 
 
 def remove_leaked_documents(docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_chars: int = 40, block_chars: int = 20_000_000) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
-    for block in item_blocks(items, min_chars, block_chars):
-        docs = docs.mapInArrow(_cleaner([text for _, text in block], error_rate), docs.schema)
+    """The documents that hold no item by the rules of :func:`find_leaks`, with all their columns; items need no id here."""
+    for block in item_blocks(items.select(F.lit(0).alias("item_id"), "text"), block_chars):
+        docs = docs.mapInArrow(_cleaner([text for _, text in block], error_rate, min_chars), docs.schema)
     return docs
 
 
-def _cleaner(texts: list[str], error_rate: float):
+def _cleaner(texts: list[str], error_rate: float, min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(texts, error_rate)
+        finder = ItemFinder(texts, error_rate, min_chars)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("text")).to_pylist()
             yield batch.filter(pa.array([not finder.find(normalized(text)) for text in column], pa.bool_()))

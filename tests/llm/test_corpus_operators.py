@@ -132,6 +132,14 @@ def test_leaks_are_found_and_removed(spark, docs, rows):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_id_are_searched(spark):
+    # Made-up questions and texts.
+    docs = spark.createDataFrame([(0, "Q: What is 7 x 8? A: 56"), (1, "somewhat is 7 x 8"), (2, "what is 7 x 9"), (3, "Who wrote it?"), (4, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "What is 7 x 8?"), (None, "who wrote it"), (3, "?!")], "item_id bigint, text string")
+    assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(0, 1, 0, 0)]
+    assert {r.doc_id for r in remove_leaked_documents(docs, items).collect()} == {1, 2, 4}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for function in (remove_repeated_passages, near_duplicate_groups, remove_repeated_lines):
