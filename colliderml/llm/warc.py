@@ -11,6 +11,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -38,6 +39,7 @@ TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINKS = re.compile(r"""<(a|img|link|script|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 
 
@@ -54,6 +56,61 @@ def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon], body
 
 
+def dechunked(body: bytes) -> bytes:
+    """The chunks of a body put together; what is not in chunks stays as it is."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        if at == chunk.end():
+            return b"".join(parts)
+        parts.append(body[chunk.end() : at])
+    return b"".join(parts) + body[at:]
+
+
+def inflated(body: bytes, window: int) -> bytes:
+    """All that can be unpacked of a gzip or deflate body, which may be cut short or have several members."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(window)
+        try:
+            for at in range(0, len(body), 1 << 12):
+                parts.append(stream.decompress(body[at : at + (1 << 12)]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        body = stream.unused_data + body[at + (1 << 12) :] if stream.eof else b""
+    return b"".join(parts)
+
+
+def unpacked(body: bytes, coding: str) -> bytes:
+    """The body without one transfer or content coding; a body that does not have the named coding stays as it is."""
+    if coding == "chunked":
+        return dechunked(body)
+    if coding in ("gzip", "x-gzip"):
+        return inflated(body, 31) or body
+    if coding == "deflate":  # with a zlib header, as the standard has it, or without, as some servers send it
+        return inflated(body, 15) or inflated(body, -15) or body
+    if coding in ("br", "zstd"):
+        parts = []
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+                while part := stream.read(1 << 16):
+                    parts.append(part)
+        except OSError:
+            pass  # cut short or not packed
+        return b"".join(parts) or body
+    return body
+
+
+def without_codings(body: bytes, headers: list[tuple[str, str]], header: str) -> bytes:
+    """The body without the codings that a header lists, the last one undone first."""
+    codings = [coding.strip().lower() for name, value in headers if name.lower() == header for coding in value.split(",")]
+    for coding in reversed(codings):
+        body = unpacked(body, coding)
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body as text, by the charset that its headers or its first kilobyte name, else UTF-8."""
     named = CHARSET.search(content_type) or CHARSET.search(body[:1024].decode("latin-1"))
@@ -74,9 +131,10 @@ def derive(response: dict) -> list[dict]:
     block = response["block"] or b""
     status, headers, body = split_http(block)
     content_type = next((value for name, value in headers if name.lower() == "content-type"), "")
-    page = decoded(body, content_type)
+    payload = without_codings(body, headers, "transfer-encoding")
+    page = decoded(without_codings(payload, headers, "content-encoding"), content_type)
     title, language = TITLE.search(page), LANGUAGE.search(page)
-    payload_digest = response["payload_digest"] or digest(body)
+    payload_digest = response["payload_digest"] or digest(payload)
     metadata = {
         "http": {"status": status, "headers": headers},
         "payload_digest": payload_digest,

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from colliderml.llm import decontamination, quality, toxicity, warc
@@ -111,3 +115,24 @@ def test_warc_derivatives_link_to_their_response():
     head, _, rest = warc.warc_bytes(text).partition(b"\r\n\r\n")
     assert f"Content-Length: {len(text['block'])}".encode() in head and rest == text["block"] + b"\r\n\r\n"
     assert warc.derive(dict.fromkeys(response))[1]["block"] == b""
+
+
+def test_packed_and_chunked_responses_are_read():
+    page = "<title>Tür</title><p>One <a href='/x'>link</a>".encode() * 200
+    packed, raw = gzip.compress(page), zlib.compressobj(wbits=-15)
+
+    def chunked(data: bytes) -> bytes:
+        return b"".join(b"%x;n=1\r\n%s\r\n" % (len(part), part) for part in (data[:50], data[50:])) + b"0\r\n\r\n"
+
+    def derived(headers: str, body: bytes) -> tuple:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + body
+        metadata, text = warc.derive(dict.fromkeys(("record_id", "target_uri", "date", "payload_digest")) | {"block": block})
+        return json.loads(metadata["block"])["title"], len(json.loads(metadata["block"])["links"]), text["block"], text["source_payload_digest"]
+
+    plain = derived("X: y", page)
+    assert plain[:2] == ("Tür", 200)
+    assert derived("Transfer-Encoding: chunked", chunked(page)) == plain
+    assert derived("content-encoding: GZIP\r\nTransfer-Encoding: chunked", chunked(packed)) == (*plain[:3], warc.digest(packed))
+    assert derived("Transfer-Encoding: gzip, chunked", chunked(packed)) == plain
+    for coding, body in {"gzip": gzip.compress(page[:99]) + gzip.compress(page[99:]), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush(), "br": pa.compress(page, "brotli", asbytes=True), "zstd": pa.compress(page, "zstd", asbytes=True), "gzip, br": page}.items():
+        assert derived(f"Content-Encoding: {coding}", body)[:3] == plain[:3], coding
