@@ -34,6 +34,8 @@ DERIVED = pa.schema([
     ("block", pa.binary()),
 ])
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: Comments and what scripts and styles hold, without the opening tags, whose attributes may have ">" in quotes.
+UNLINKED = re.compile(r"""<!--.*?(?:-->|\Z)|(<(script|style)\b(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>).*?(?:</\2\s*>|\Z)""", re.I | re.S)
 BLOCKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|title|td|th|tr|ul)\b[^>]*>", re.I)
 TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
@@ -141,7 +143,7 @@ def derive(response: dict) -> list[dict]:
         "block_digest": digest(block),
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "language": language[1] if language else None,
-        "links": [{"tag": m[1].lower(), "url": html.unescape(m[2] or m[3] or m[4] or "")} for m in LINKS.finditer(UNSEEN.sub(" ", page))],
+        "links": [{"tag": m[1].lower(), "url": html.unescape(m[2] or m[3] or m[4] or "")} for m in LINKS.finditer(UNLINKED.sub(r"\1 ", page))],
     }
     made = [
         ("metadata", "application/json", json.dumps(metadata, ensure_ascii=False).encode("utf-8", "replace")),

@@ -136,3 +136,9 @@ def test_packed_and_chunked_responses_are_read():
     assert derived("Transfer-Encoding: gzip, chunked", chunked(packed)) == plain
     for coding, body in {"gzip": gzip.compress(page[:99]) + gzip.compress(page[99:]), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush(), "br": pa.compress(page, "brotli", asbytes=True), "zstd": pa.compress(page, "zstd", asbytes=True), "gzip, br": page}.items():
         assert derived(f"Content-Encoding: {coding}", body)[:3] == plain[:3], coding
+
+
+def test_links_to_scripts_are_kept_and_links_inside_scripts_are_not():
+    page = b"""<!-- <a href=/no> --><script async src="/a>b.js">x = "<a href='/no'>"</script><script>y = "<img src=/no>"</script><noscript><img src=/i.png></noscript>"""
+    metadata, _ = warc.derive(dict.fromkeys(("record_id", "target_uri", "date", "payload_digest")) | {"block": page})
+    assert json.loads(metadata["block"])["links"] == [{"tag": "script", "url": "/a>b.js"}, {"tag": "img", "url": "/i.png"}]
