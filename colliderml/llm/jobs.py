@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colliderml.llm.decontamination import find_leaks
+from colliderml.llm.lexical_search import rank_documents
 from colliderml.llm.line_dedup import remove_repeated_lines
 from colliderml.llm.near_duplicates import near_duplicate_groups
 from colliderml.llm.packing import pack_documents
 from colliderml.llm.quality import COUNTS, quality_verdicts, train_line_labeller
 from colliderml.llm.records import read_in_order, write_token_records
 from colliderml.llm.repeated_passages import remove_repeated_passages
+from colliderml.llm.token_alignment import align_corpus
 from colliderml.llm.token_trees import build_token_trees, recount_after_edits
 from colliderml.llm.tokens import tokenizer_path
 from colliderml.llm.toxicity import toxicity_scores, train_toxicity
@@ -75,3 +77,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Documents after removal of lines that repeat or resemble an earlier line: line counts and the remaining text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
     return remove_repeated_lines(docs).select("doc_id", "n_lines", F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))).alias("n_kept"), "text")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a byte-level and a sentence-piece tokenizer agree in every document, and how usual its linked ids are."""
+    return align_corpus(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def documents_for_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=10)
