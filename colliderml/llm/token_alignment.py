@@ -10,6 +10,7 @@ gives each document its links' counts. A pair that occurs everywhere is one entr
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ from colliderml.sources.storage import work_dir
 
 # A single space before other text starts a token in both kinds of vocabulary.
 CUT = re.compile(r"(?<! ) (?=\S)")
+DOC_BITS = 23  # of a document's number in its chunk
+ID_BITS = 20  # of a token id; a pair is the second tokenizer's id, then the first's
 DOCUMENTS = -1  # in place of a share: the row that describes the documents of a chunk
 NO_GROUPS = bytes(32)
 SPILLED = pa.schema([
@@ -72,7 +75,8 @@ def byte_alphabet() -> dict[str, int]:
 class Aligner:
     """Aligns texts part by part and keeps what it found, as most parts repeat."""
 
-    def __init__(self, byte_level: str, pieces: str, cache_size: int = 300_000):
+    def __init__(self, byte_level: str, pieces: str, cache_size: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -80,9 +84,13 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_file=pieces)
         alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        tokens = sorted(self.a.get_vocab().items(), key=itemgetter(1))
+        self.a_bytes = [bytes(alphabet.get(c, 0) for c in token) for token, _ in tokens]
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes))
+        # What a token adds to a text of groups: within its group or last in it, and for b last in a part.
+        self.written = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"] + [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;\n"]
         self.cache_size = cache_size
         self.clear()
 
@@ -90,43 +98,67 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.groups: list[str | None] = []  # null where a tokenizer changed the text
         self.n_a, self.n_b = array("q"), array("q")
-        self.pairs, self.starts = array("Q"), array("q", [0])
+        self.pairs, self.starts = array("q"), array("q", [0])
 
     def parts(self, text: str) -> list[int]:
         """The number of each part of a text, under which its groups and pairs are kept."""
         keys = cut(text)
-        if new := [key for key in dict.fromkeys(keys) if key not in self.known]:
-            encoded = self.a.encode_batch_fast([" " + key for key in new], add_special_tokens=False)
-            for key, a, b in zip(new, encoded, self.b.encode(new, num_threads=1), strict=True):
-                self.known[key] = len(self.groups)
-                self._align((" " + key).encode("utf-8", "surrogatepass"), a.ids, b)
-        return [self.known[key] for key in keys]
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> None:
-        found = []
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        same = b"".join(a_bytes) == text == b"".join(b_bytes)
-        if same:
-            i = j = a_from = b_from = 0
-            a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-            while True:
-                step_a, step_b = a_end <= b_end, b_end <= a_end
-                if a_end == b_end:
-                    found.append(f"{','.join(map(str, a[a_from : i + 1]))}|{','.join(map(str, b[b_from : j + 1]))}")
-                    self.pairs.append(b[j] << 32 | a[i])
-                    a_from, b_from = i + 1, j + 1
-                    if a_end == len(text):
-                        break
-                if step_a:
-                    i += 1
-                    a_end += len(a_bytes[i])
-                if step_b:
-                    j += 1
-                    b_end += len(b_bytes[j])
-        self.groups.append(";".join(found) if same else None)
-        self.n_a.append(len(a))
-        self.n_b.append(len(b))
-        self.starts.append(len(self.pairs))
+        numbers = [*map(self.known.get, keys)]
+        if None in numbers:
+            new = [*dict.fromkeys(key for key, number in zip(keys, numbers, strict=True) if number is None)]
+            plain = [key for key in new if key and not key[0].isspace() and key[-1] != " "]
+            if plain and self._learn_joined(plain):
+                new = [key for key in new if key not in self.known]
+            if new:
+                self._learn_each(new)
+            numbers = [*map(self.known.__getitem__, keys)]
+        return numbers
+
+    def _learn_joined(self, keys: list[str]) -> bool:
+        """Encode new parts as one text, which costs far less; False if a tokenizer changed it."""
+        joined = " ".join(keys)
+        text = (" " + joined).encode("utf-8", "surrogatepass")
+        a, b = self.a.encode(" " + joined, add_special_tokens=False).ids, self.b.encode(joined)
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == text == b"".join(map(self.b_bytes.__getitem__, b)):
+            return False
+        ends = np.cumsum([len(key) + 1 for key in keys] if joined.isascii() else [len(key.encode("utf-8", "surrogatepass")) + 1 for key in keys])
+        a, b = np.array(a), np.array(b)
+        n_a, n_b = (np.diff(np.searchsorted(np.cumsum(sizes[ids]), ends) + 1, prepend=0) for sizes, ids in ((self.a_sizes, a), (self.b_sizes, b)))
+        self._keep(keys, self._align(a, b, n_b), n_a, n_b)
+        return True
+
+    def _learn_each(self, keys: list[str]) -> None:
+        """Encode new parts one by one."""
+        a_lists = [part.ids for part in self.a.encode_batch_fast([" " + key for key in keys], add_special_tokens=False)]
+        b_lists = self.b.encode(keys, num_threads=1)
+        for key, a, b in zip(keys, a_lists, b_lists, strict=True):
+            same = b"".join(map(self.a_bytes.__getitem__, a)) == (" " + key).encode("utf-8", "surrogatepass") == b"".join(map(self.b_bytes.__getitem__, b))
+            self._keep([key], self._align(np.array(a), np.array(b), np.array([len(b)])) if same else [(None, 0)], np.array([len(a)]), np.array([len(b)]))
+
+    def _keep(self, keys: list[str], found: list[tuple[str | None, int]], n_a: np.ndarray, n_b: np.ndarray) -> None:
+        self.known.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys)), strict=True))
+        self.n_a.extend(n_a.tolist())
+        self.n_b.extend(n_b.tolist())
+        for groups, links in found:
+            self.groups.append(groups)
+            self.starts.append(self.starts[-1] + links)
+
+    def _align(self, a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> list[tuple[str, int]]:
+        """The groups of parts with ``n_b`` ids of the second tokenizer each, and their number of links."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        beside = np.searchsorted(b_ends, a_ends)
+        a_last = b_ends[beside] == a_ends
+        b_last = np.zeros(len(b), np.int64)
+        b_last[beside[a_last]] = 1
+        self.pairs.extend((b[b_last > 0] << ID_BITS | a[a_last]).tolist())
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        ends = np.cumsum(n_b) - 1
+        links = np.diff(b_group[ends] + 1, prepend=0).tolist()
+        b_last[ends] = 2
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        codes = np.concatenate([2 * a + a_last, 2 * len(self.a_bytes) + 3 * b + b_last])[order]
+        groups = "".join(map(self.written.__getitem__, codes.tolist())).split("\n")[:-1]
+        return [*zip(groups, links, strict=True)]
 
     def text_groups(self, parts: list[int]) -> str | None:
         """The groups of a text as ``a1,a2|b1;a3|b2,b3``; null where a tokenizer changed the text."""
@@ -165,7 +197,7 @@ class Chunk:
 
         parts = np.concatenate(self.parts) if self.parts else np.zeros(0, np.int64)
         doc = np.repeat(np.arange(len(self.parts)), [len(p) for p in self.parts])
-        starts, pairs = np.array(words.starts), np.array(words.pairs, np.uint64)
+        starts, pairs = np.array(words.starts), np.array(words.pairs, np.int64)
         links = starts[parts + 1] - starts[parts]
         figures = np.zeros((len(self.parts), 3), np.int64)
         for column, values in enumerate((np.array(words.n_a, np.int64)[parts], np.array(words.n_b, np.int64)[parts], links)):
@@ -173,15 +205,19 @@ class Chunk:
         row(share=DOCUMENTS, chunk=chunk, doc_ids=self.doc_ids, figures=figures.ravel(), digests=b"".join(self.digests))
 
         places = np.arange(links.sum()) + np.repeat(starts[parts] - np.cumsum(links) + links, links)
-        found, number = np.unique(pairs[places], return_inverse=True)
-        records, times = np.unique(number * len(self.parts) + np.repeat(doc, links), return_counts=True)
-        number, doc = np.divmod(records, max(1, len(self.parts)))
-        pair_links = np.bincount(number, times, len(found)) if len(found) else np.zeros(0)
-        spread, share = np.bincount(number, minlength=len(found)), (found >> np.uint64(32)).astype(np.int64) % shares
+        records = pairs[places] << DOC_BITS | np.repeat(doc, links)
+        records.sort()
+        firsts = np.flatnonzero(np.diff(records, prepend=-1))
+        times, records = np.diff(firsts, append=len(records)), records[firsts]
+        doc, of_pair = records & ((1 << DOC_BITS) - 1), records >> DOC_BITS
+        firsts = np.flatnonzero(np.diff(of_pair, prepend=-1))
+        found, spread = of_pair[firsts], np.diff(firsts, append=len(records))
+        pair_links = np.add.reduceat(times, firsts) if len(firsts) else times
+        share, record_share = ((pair >> ID_BITS) % shares for pair in (found, of_pair))
         for s in np.unique(share).tolist():
-            own, records = share == s, share[number] == s
+            own, records = share == s, record_share == s
             row(
-                share=s, chunk=chunk, pairs=_packed(found[own], "<u8"), links=_packed(pair_links[own], "<i8"),
+                share=s, chunk=chunk, pairs=_packed(found[own], "<i8"), links=_packed(pair_links[own], "<i8"),
                 spread=_packed(spread[own], "<u4"), docs=_packed(doc[records], "<u4"), times=_packed(times[records], "<u4"),
             )
         return out
@@ -195,7 +231,7 @@ def spill(docs: DataFrame, byte_level: str, pieces: str, shares: int, chunk_part
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 chunk.add(doc_id, text, words)
-                if chunk.size >= chunk_parts or len(words.known) > words.cache_size:
+                if chunk.size >= chunk_parts or len(chunk.doc_ids) >> DOC_BITS or len(words.known) > words.cache_size:
                     yield chunk.rows(number, shares, words)
                     number, chunk = number + 1, Chunk()
                     if len(words.known) > words.cache_size:
@@ -208,12 +244,12 @@ def spill(docs: DataFrame, byte_level: str, pieces: str, shares: int, chunk_part
 
 def merge_runs(runs: Iterator[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """One sorted run of pairs and their added links out of many."""
-    entries = merge(*(zip(_unpacked(pairs, "<u8").tolist(), _unpacked(links, "<i8").tolist(), strict=True) for pairs, links in runs))
-    pairs, links = array("Q"), array("q")
+    entries = merge(*(zip(_unpacked(pairs, "<i8").tolist(), _unpacked(links, "<i8").tolist(), strict=True) for pairs, links in runs))
+    pairs, links = array("q"), array("q")
     for pair, same in groupby(entries, key=itemgetter(0)):
         pairs.append(pair)
         links.append(sum(map(itemgetter(1), same)))
-    return np.array(pairs, np.uint64), np.array(links, np.int64)
+    return np.array(pairs, np.int64), np.array(links, np.int64)
 
 
 def count_pairs(spilled: DataFrame, folder: str, fan_in: int = 256) -> DataFrame:
@@ -223,7 +259,7 @@ def count_pairs(spilled: DataFrame, folder: str, fan_in: int = 256) -> DataFrame
         rows = (row for batch in batches for row in zip(*batch.values(), strict=True))
         for (share, group), members in groupby(rows, key=itemgetter(0, 1)):
             pairs, links = merge_runs(member[2:] for member in members)
-            yield {"share": [share], "chunk": [group], "pairs": [_packed(pairs, "<u8")], "links": [_packed(links, "<i8")]}
+            yield {"share": [share], "chunk": [group], "pairs": [_packed(pairs, "<i8")], "links": [_packed(links, "<i8")]}
 
     runs = spilled.where(F.col("share") >= 0).select("share", "chunk", "pairs", "links")
     left, level = spilled.where(F.col("share") == DOCUMENTS).count(), 0
@@ -242,7 +278,7 @@ def most_frequent(pairs: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Whether each pair of a sorted run has the most links of all pairs with its second id."""
     if not len(pairs):
         return np.zeros(0, bool)
-    second = pairs >> np.uint64(32)
+    second = pairs >> ID_BITS
     starts = np.flatnonzero(np.append(True, second[1:] != second[:-1]))
     return links == np.repeat(np.maximum.reduceat(links, starts), np.diff(np.append(starts, len(pairs))))
 
@@ -259,10 +295,10 @@ def _streamed_back(spilled: DataFrame, counted: DataFrame, group: int) -> DataFr
                     described[row["chunk"]] = row
                     totals[row["chunk"]] = np.zeros((2, len(row["doc_ids"])), np.int64)
                 elif row["docs"] is None:
-                    pairs, links = _unpacked(row["pairs"], "<u8"), _unpacked(row["links"], "<i8")
+                    pairs, links = _unpacked(row["pairs"], "<i8"), _unpacked(row["links"], "<i8")
                     table = pairs, links, most_frequent(pairs, links)
                 else:
-                    places = np.repeat(np.searchsorted(table[0], _unpacked(row["pairs"], "<u8")), _unpacked(row["spread"], "<u4"))
+                    places = np.repeat(np.searchsorted(table[0], _unpacked(row["pairs"], "<i8")), _unpacked(row["spread"], "<u4"))
                     docs, times = _unpacked(row["docs"], "<u4"), _unpacked(row["times"], "<u4").astype(np.int64)
                     np.add.at(totals[row["chunk"]][0], docs, table[2][places] * times)
                     np.add.at(totals[row["chunk"]][1], docs, table[1][places] * times)
@@ -303,8 +339,8 @@ def pair_table(docs: DataFrame, byte_level: str, pieces: str, shares: int = 16,
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             for packed_pairs, packed_links in zip(batch["pairs"], batch["links"], strict=True):
-                pairs, links = _unpacked(packed_pairs, "<u8"), _unpacked(packed_links, "<i8")
-                yield {"a": (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), "b": (pairs >> np.uint64(32)).astype(np.int64), "links": links, "best": most_frequent(pairs, links)}
+                pairs, links = _unpacked(packed_pairs, "<i8"), _unpacked(packed_links, "<i8")
+                yield {"a": pairs & ((1 << ID_BITS) - 1), "b": pairs >> ID_BITS, "links": links, "best": most_frequent(pairs, links)}
 
     folder = work_dir(docs.sparkSession, "token-pairs")
     spilled = spill(docs, byte_level, pieces, shares, chunk_parts)
