@@ -13,13 +13,12 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from colliderml.llm.arrow import map_rows
-from colliderml.llm.tokens import encoder
+from colliderml.llm.tokens import encoded_documents
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()),
@@ -60,13 +59,14 @@ class Packer:
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         self.order += 1
-        rest = Piece(len(ids) // 4, self.order, doc_id, 0, len(ids) // 4, ids)
-        self.tokens += rest.length
-        while rest.length >= self.tiers[-1]:
-            whole, rest = rest.cut(self.tiers[-1])
-            self.full[self.tiers[-1]].append([whole])
-        if rest.length:
-            insort(self.waiting, rest)
+        length, longest = len(ids) // 4, self.tiers[-1]
+        self.tokens += length
+        for start in range(0, length, longest):
+            piece = Piece(min(longest, length - start), self.order, doc_id, start, length, ids[4 * start : 4 * (start + longest)])
+            if piece.length == longest:
+                self.full[longest].append([piece])
+            else:
+                insort(self.waiting, piece)
 
     def pack(self) -> None:
         """Turn waiting pieces into full sequences; what cannot fill one goes on waiting."""
@@ -115,7 +115,6 @@ def pack_documents(
     """
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         packer = Packer(tiers, step_tokens)
         base = TaskContext.get().partitionId() << 32
         sequence_id = group = base
@@ -136,11 +135,10 @@ def pack_documents(
                 group += 1
             return out
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                packer.add(doc_id, encode([text or ""])[0] + end)
-                if packer.tokens >= round_tokens:
-                    yield rows()
+        for doc_id, ids in encoded_documents(batches, tokenizer, end_id):
+            packer.add(doc_id, ids)
+            if packer.tokens >= round_tokens:
+                yield rows()
         yield rows(last=True)
 
     return map_rows(docs, ["doc_id", "text"], run, PIECES)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colliderml.llm.arrow import map_rows
-from colliderml.llm.tokens import encoder
+from colliderml.llm.tokens import encoded_documents
 
 INDEX = pa.schema([("file", pa.string()), ("doc_id", pa.int64()), ("offset", pa.int64()), ("size", pa.int64()), ("start_in_file", pa.int64()), ("n_tokens", pa.int64())])
 SEQUENCES = pa.schema([("file", pa.string()), ("doc_id", pa.int64()), ("start_in_file", pa.int64()), ("ids", pa.binary())])
@@ -45,6 +45,12 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path in it; Hadoop's s3a and s3n are S3."""
+    scheme, mark, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else folder)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_bytes: int = 2) -> None:
     """Write each document's token ids, ended by ``end_id``, in ascending doc_id order under ``folder``.
 
@@ -55,26 +61,26 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     """
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         context = TaskContext.get()
         name = f"part-{context.partitionId():06d}-{context.taskAttemptId()}.records"
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = file_system(folder)
         out, offset, start = None, 0, 0
+        rows: dict[str, list] = {column: [] for column in INDEX.names}
         try:
-            for batch in batches:
-                rows: dict[str, list] = {column: [] for column in INDEX.names}
-                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    ids = np.frombuffer(encode([text or ""])[0] + end, "<u4")
-                    head = struct.pack(HEAD, doc_id or 0, doc_id is not None, id_bytes)
-                    record = frame(head + ids.astype(f"<u{id_bytes}").tobytes())
-                    if out is None:
-                        store.create_dir(path, recursive=True)
-                        out = store.open_output_stream(f"{path}/{name}")
-                    out.write(record)
-                    for values, value in zip(rows.values(), (name, doc_id, offset, len(record), start, len(ids)), strict=True):
-                        values.append(value)
-                    offset, start = offset + len(record), start + len(ids)
-                yield rows
+            for doc_id, ids in encoded_documents(batches, tokenizer, end_id):
+                head = struct.pack(HEAD, doc_id or 0, doc_id is not None, id_bytes)
+                record = frame(head + np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes())
+                if out is None:
+                    store.create_dir(path, recursive=True)
+                    out = store.open_output_stream(f"{path}/{name}")
+                out.write(record)
+                for values, value in zip(rows.values(), (name, doc_id, offset, len(record), start, len(ids) // 4), strict=True):
+                    values.append(value)
+                offset, start = offset + len(record), start + len(ids) // 4
+                if len(rows["file"]) >= 10_000:
+                    yield rows
+                    rows = {column: [] for column in INDEX.names}
+            yield rows
         finally:
             if out is not None:
                 out.close()
@@ -90,7 +96,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = file_system(folder)
         name, file = None, None
         for batch in batches:
             rows: dict[str, list] = {column: [] for column in SEQUENCES.names}

@@ -118,7 +118,7 @@ class Aligner:
         """Encode new parts as one text, which costs far less; False if a tokenizer changed it."""
         joined = " ".join(keys)
         text = (" " + joined).encode("utf-8", "surrogatepass")
-        a, b = self.a.encode(" " + joined, add_special_tokens=False).ids, self.b.encode(joined)
+        a, b = self.a.encode_batch_fast([" " + joined], add_special_tokens=False)[0].ids, self.b.encode(joined)
         if not b"".join(map(self.a_bytes.__getitem__, a)) == text == b"".join(map(self.b_bytes.__getitem__, b)):
             return False
         ends = np.cumsum([len(key) + 1 for key in keys] if joined.isascii() else [len(key.encode("utf-8", "surrogatepass")) + 1 for key in keys])

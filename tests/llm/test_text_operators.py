@@ -12,12 +12,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from colliderml.llm import decontamination, quality, toxicity, warc
 from colliderml.llm.token_trees import TokenTree, personal_data_edits, separate
 from colliderml.llm.tokens import Encoder, tokenizer_path
 
-PARTS = ["a", "Word ", "  ", " ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x1c", "'s", "!", "é", "3", "<|endoftext|>", " "]
+PARTS = ["a", "Word ", " Then,", " thereafter. ", " Ö", "  ", " ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x1c", "'s", "!", "é", "3", "<|endoftext|>", " "]
 
 
 def random_texts(n: int, parts: list[str] = PARTS, longest: int = 14) -> list[str]:
@@ -28,9 +29,11 @@ def random_texts(n: int, parts: list[str] = PARTS, longest: int = 14) -> list[st
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_encoding_whole_texts(name):
     encoder = Encoder(tokenizer_path(name), cache_size=500)
-    texts = random_texts(1500)
-    whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == whole
+    texts = random_texts(1500) + ["a <|endoftext|> b", "<|ENDOFTEXT|>", "<|endo", "x<|startoftext|>  y"]
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    whole = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [ids for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i : i + 100])] == whole
+    assert [encoder.count(text) for text in texts] == [len(ids) // 4 for ids in whole]
 
 
 def test_token_tree_follows_edits():
