@@ -13,6 +13,7 @@ from colliderml.functions.columns import (
     vector_to_list,
     in_float32_range,
     keyed_uniform,
+    utc_date,
     valid_event,
     valid_label,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "vector_to_list",
     "in_float32_range",
     "keyed_uniform",
+    "utc_date",
     "valid_event",
     "valid_label",
     "parse_number_field",

@@ -32,6 +32,11 @@ def keyed_uniform(salt: str | int, key: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
 
 
+def utc_date(time: str | Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def in_float32_range(c: str | Column) -> Column:
     """True for non-null, non-NaN values whose magnitude fits single precision (so also finite)."""
     x = _col(c)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from colliderml.functions import FEATURES, LABEL, NUMERIC_COLUMNS
 from colliderml.operators import events, profile, sampling, scaling
+from colliderml.operators.correlations import pair_correlations
 from colliderml.plans.sql_text import CURRENT_ROWS, VALID_CURRENT, keyed_uniform_sql
 from colliderml.sources import read_table, work_dir
 
@@ -164,6 +165,11 @@ VALID_FEATURE_MOMENTS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of features over valid current events."""
+    return pair_correlations(_valid_current(spark, data_dir), FEATURES)
+
+
 def valid_feature_moments_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and feature: rows, mean and sample standard deviation over valid current events."""
     return scaling.feature_moments(_valid_current(spark, data_dir), by=[LABEL])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colliderml.functions import NUMERIC_COLUMNS
 from colliderml.sources import read_table
@@ -19,6 +20,33 @@ def csv_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_problems(read_table(spark, data_dir, "csv_lines"))
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same lines at the same places as another file: file_name, copy_group and lines.
+
+    A file's fingerprint combines hashes of its numbered lines, so it is built from partial results and no task
+    gathers a file. ``copy_group`` is the first name among a file and its copies.
+    """
+    place = F.struct("line_no", "line")
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64(place)).alias("high"), F.bit_xor(F.xxhash64(F.lit(1), place)).alias("low"),
+    )
+    key = ["lines", "high", "low"]
+    groups = files.groupBy(*key).agg(F.min("file_name").alias("copy_group"), F.count("*").alias("files")).where("files > 1")
+    return files.join(groups, key).select("file_name", "copy_group", "lines")
+
+
+def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that were sent more than once under different names."""
+    return resent_files(read_table(spark, data_dir, "csv_lines"))
+
+
+RESENT_CSV_FILES_SQL = """
+WITH files AS (SELECT file_name, count(*) AS lines, string_agg(line_no || ':' || length(line) || ':' || line, '|' ORDER BY line_no) AS content
+               FROM csv_lines GROUP BY file_name)
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS copy_group, lines FROM files
+QUALIFY count(*) OVER (PARTITION BY content) > 1
+"""
+
 # A field is a number when it matches this pattern (DuckDB regex syntax).
 _NUM = r"'^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$'"
 

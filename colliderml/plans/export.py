@@ -49,6 +49,17 @@ def exported_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_with_header(spark, path, EXPORT_COLUMNS)
 
 
+def exported_features_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test split with its raw features and boosted-tree scores as one CSV file, read back."""
+    from colliderml.plans.features import prepared_features
+    from colliderml.plans.training import trained_models
+
+    model_path = trained_models(spark, data_dir).model_path("boosted_trees")
+    test = prepared_features(spark, data_dir).split(spark, "test").select(LABEL, *FEATURES)
+    path = export_model_scores(spark, model_path, test, work_dir(spark, "export_features"), keep=tuple(FEATURES))
+    return read_csv_with_header(spark, path, [LABEL, *FEATURES, *EXPORT_COLUMNS[1:]])
+
+
 def export_stored_scores(spark: SparkSession, scores_df: DataFrame, model_name: str, out_dir: str) -> str:
     """Write one model's stored scores (label, prediction, class-1 probability) as one CSV file."""
     rows = scores.distinct_scores(

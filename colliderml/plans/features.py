@@ -86,6 +86,14 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
     invalid = written.where(F.col("status") == "quarantined").drop("status")
     events.invalid_checks(invalid, features).write.parquet(f"{out_dir}/quarantine")
     valid = sampling.keyed_split(written.where(F.col("status") == "valid").select("event_id", LABEL, *features))
+    return scale_splits(valid, out_dir, fit_on, features)
+
+
+def scale_splits(valid: DataFrame, out_dir: str, fit_on: str = "train", features: list[str] = FEATURES) -> PreparedFeatures:
+    """Fit scaling on ``fit_on``, write the scaled events by split, the fitted scaling and the rows per split.
+
+    ``valid`` (event_id, label, the ``features`` and split) is read twice, so it should be a written table.
+    """
     assembled = scaling.assembler(features).transform(valid)
     fit_rows = assembled if fit_on == "all" else assembled.where(F.col("split") == "train")
     scaler = scaling.fit_sample_scaler(fit_rows)
@@ -95,7 +103,7 @@ def build_features(current: DataFrame, out_dir: str, fit_on: str = "train",
     )
     scaled.write.partitionBy("split").parquet(f"{out_dir}/scaled")
     result = PreparedFeatures(out_dir)
-    counts = spark.read.parquet(f"{out_dir}/scaled").groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    counts = valid.sparkSession.read.parquet(f"{out_dir}/scaled").groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     counts.write.parquet(f"{out_dir}/split_rows")
     return result
 
@@ -109,8 +117,7 @@ def current_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared_features(spark: SparkSession, data_dir: str, fit_on: str = "train") -> PreparedFeatures:
     """Feature preparation of a data folder as a restartable stage (reused once complete)."""
     path = f"{stages.stage_root(spark, data_dir)}/features" + ("" if fit_on == "train" else f"_{fit_on}")
-    stages.run_stage(spark, path, lambda tmp: build_features(current_collisions(spark, data_dir), tmp, fit_on))
-    return PreparedFeatures(path)
+    return PreparedFeatures(stages.run_stage(spark, path, lambda folder: build_features(current_collisions(spark, data_dir), folder, fit_on)))
 
 
 def prepare_features_fresh(spark: SparkSession, data_dir: str, fit_on: str = "train") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from colliderml.functions import utc_date
 from colliderml.operators import events, metrics, ranking, scores
 from colliderml.plans.sql_text import CURRENT_ROWS
 from colliderml.sources import read_table
@@ -172,13 +173,13 @@ WHERE position <= 10
 def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC and mean class-1 probability per model and recording day, to see whether quality changes over time.
 
-    The day is the date of each event's current collisions row; probabilities that are missing or not finite are
+    The day is the UTC date of each event's current collisions row; probabilities that are missing or not finite are
     left out of the mean.
     """
     groups = ["model_name", "day"]
     days = events.current_rows(
         read_table(spark, data_dir, "collisions").select("event_id", "ingested_at", "recorded_at")
-    ).select("event_id", F.to_date("recorded_at").alias("day"))
+    ).select("event_id", utc_date("recorded_at").alias("day"))
     p1 = scores.class1_probability()
     finite = F.when(~F.isnan(p1) & (F.abs(p1) != F.lit(float("inf"))), p1)
     rows = _evaluation_rows(spark, data_dir, finite.alias("p1")).join(days, "event_id")

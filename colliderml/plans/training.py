@@ -79,8 +79,7 @@ def trained_models(spark: SparkSession, data_dir: str) -> TrainedModels:
     """Train and compare as a restartable stage after feature preparation."""
     prepared = prepared_features(spark, data_dir)
     path = f"{stages.stage_root(spark, data_dir)}/training"
-    stages.run_stage(spark, path, lambda tmp: train_and_compare(spark, prepared, tmp))
-    return TrainedModels(path)
+    return TrainedModels(stages.run_stage(spark, path, lambda folder: train_and_compare(spark, prepared, folder)))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

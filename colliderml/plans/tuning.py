@@ -21,6 +21,10 @@ from colliderml.plans.features import PreparedFeatures, prepared_features
 from colliderml.sources import read_table, work_dir
 
 
+FOREST_AXES = {"numTrees": [20, 40], "maxDepth": [6, 10]}
+BOOSTED_AXES = {"maxDepth": [3, 5], "maxIter": [15]}
+
+
 def tuning_sample(spark: SparkSession, prepared: PreparedFeatures, split: str, fraction: float, k: int) -> DataFrame:
     """The keyed sample of a split as model-input vectors, with its folds."""
     rows = prepared.split(spark, split).select("event_id", LABEL, "scaled_features")
@@ -58,7 +62,7 @@ def forest_search(spark: SparkSession, data_dir: str, fraction: float = 0.05, k:
     """Random forests of 20 or 40 trees and depth 6 or 10, cross-validated on a 5% train sample."""
     prepared = prepared_features(spark, data_dir)
     results = search(
-        spark, prepared, modeling.random_forest(), {"numTrees": [20, 40], "maxDepth": [6, 10]}, fraction, k,
+        spark, prepared, modeling.random_forest(), FOREST_AXES, fraction, k,
         work_dir(spark, "forest_search"),
     )
     schema = StructType([
@@ -74,7 +78,7 @@ def boosted_tree_search(spark: SparkSession, data_dir: str, fraction: float = 0.
     """Boosted trees of depth 3 or 5 with 15 iterations, cross-validated on a 2% train sample."""
     prepared = prepared_features(spark, data_dir)
     results = search(
-        spark, prepared, modeling.boosted_trees(), {"maxDepth": [3, 5], "maxIter": [15]}, fraction, k,
+        spark, prepared, modeling.boosted_trees(), BOOSTED_AXES, fraction, k,
         work_dir(spark, "boosted_tree_search"),
     )
     schema = StructType([
@@ -113,3 +117,12 @@ def stored_space_search(spark: SparkSession, data_dir: str, space_name: str = "l
     best = max(range(len(means)), key=lambda i: (means[i], -i))
     rows = [(int(r["candidate"]), means[i], i == best) for i, r in enumerate(grid)]
     return spark.createDataFrame(rows, schema)
+
+
+def random_train_folds(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Every train event in one of k folds drawn with a seeded generator.
+
+    The train split is read from its stored table, so the same seed gives the same folds again.
+    """
+    train = prepared_features(spark, data_dir).split(spark, "train").select("event_id")
+    return sampling.seeded_folds(train, k, seed)

@@ -45,7 +45,7 @@ def stage_merge(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def stage_features(spark: SparkSession, root: str) -> PreparedFeatures:
-    merged = KeyedTable(spark, f"{root}/merged/table")
+    merged = KeyedTable(spark, f"{stages.published(spark, f'{root}/merged')}/table")
     path = stages.run_stage(spark, f"{root}/features", lambda tmp: build_features(merged.read(), tmp, "train"))
     return PreparedFeatures(path)
 

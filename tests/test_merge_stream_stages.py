@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from colliderml.operators.merge import KeyedTable
@@ -98,8 +99,21 @@ def test_stage_runs_once_and_publishes_whole(spark, scratch):
         spark.range(5).write.parquet(f"{tmp}/t")
 
     path = f"{scratch}/stage"
-    stages.run_stage(spark, path, build)
-    stages.run_stage(spark, path, build)
+    assert stages.published(spark, path) is None
+    found = stages.run_stage(spark, path, build)
+    assert stages.run_stage(spark, path, build) == found == stages.published(spark, path)
     assert len(calls) == 1
-    assert stages.is_done(spark, path)
-    assert spark.read.parquet(f"{path}/t").agg(F.sum("id")).first()[0] == 10
+    assert spark.read.parquet(f"{found}/t").agg(F.sum("id")).first()[0] == 10
+
+
+def test_a_failed_stage_is_not_published_and_runs_again(spark, scratch):
+    def fail(folder):
+        spark.range(5).write.parquet(f"{folder}/t")
+        raise RuntimeError("stopped")
+
+    path = f"{scratch}/stage"
+    with pytest.raises(RuntimeError):
+        stages.run_stage(spark, path, fail)
+    assert not stages.is_done(spark, path)
+    found = stages.run_stage(spark, path, lambda folder: spark.range(3).write.parquet(f"{folder}/t"))
+    assert spark.read.parquet(f"{found}/t").count() == 3

@@ -29,7 +29,13 @@ def test_drift_by_day_equals_pair_counts(spark, data_root):
         auc = sum((a > b) + (a == b) / 2 for a in up for b in down) / (len(up) * len(down)) if up and down else None
         chances = [p for *_, p in found if math.isfinite(p)]
         expected[key] = (len(up), len(down), auc, sum(chances) / len(chances) if chances else None)
-    result = {(r.model_name, r.day): (r.positives, r.negatives, r.auc, r.mean_prob_class1) for r in score_drift_by_day(spark, folder).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # days are UTC days in any session
+    try:
+        found = score_drift_by_day(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    result = {(r.model_name, r.day): (r.positives, r.negatives, r.auc, r.mean_prob_class1) for r in found}
     assert result.keys() == expected.keys()
     for key, values in expected.items():
         assert result[key] == pytest.approx(values)
