@@ -35,9 +35,16 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _frequency_classes(lines: DataFrame) -> bytes:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once. Its size is known from then on, so joins with it are planned by it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _frequency_classes(docs: DataFrame) -> bytes:
     """A byte for each hash bucket of words: four times the binary logarithm of how often its words occur."""
-    counts = lines.select(F.explode("hashes").alias("hash")).groupBy(_bucket(F.col("hash")).alias("bucket")).agg(F.count("*").alias("n"))
+    words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
     classes = bytearray(RARITY_BUCKETS)
     for row in counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("n"))).alias("class")).collect():  # at most RARITY_BUCKETS rows
         classes[row["bucket"]] = row["class"]
@@ -66,13 +73,16 @@ def _candidates(postings: DataFrame, earlier: DataFrame, similarity: float) -> D
     return pairs.select("place", "earlier_place").distinct()
 
 
-def _verified(keyed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _verified(keyed: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
     """The later places of pairs whose lines are similar, judged on their words."""
+    pairs = _stored(pairs, f"{folder}/pairs")
     places = pairs.select(F.explode(F.array("place", "earlier_place")).alias("place"))
     wanted = places.groupBy(F.col("place.doc_key").alias("doc_key")).agg(F.collect_set("place.line_no").alias("line_nos"), F.first("place.doc_id").alias("doc_id"))
+    wanted = _stored(wanted, f"{folder}/wanted")
     picked = _let(F.split("text", "\n"), lambda lines: F.transform("line_nos", lambda i: F.struct(i.alias("line_no"), _words(F.get(lines, i)).alias("words"))))
-    texts = keyed.select("doc_key", "text").join(wanted, "doc_key").dropDuplicates(["doc_key"]).select("doc_id", "doc_key", F.explode(picked).alias("one"))
-    texts = texts.select(F.struct("doc_id", "doc_key", "one.line_no").alias("place"), "one.words")
+    texts = keyed.select("doc_key", "text").join(wanted, "doc_key").select("doc_id", "doc_key", F.explode(picked).alias("one"))
+    texts = texts.select(F.struct("doc_id", "doc_key", "one.line_no").alias("place"), "one.words").dropDuplicates(["place"])
+    texts = _stored(texts, f"{folder}/lines")
     both = pairs.join(texts, "place").join(texts.select(F.col("place").alias("earlier_place"), F.col("words").alias("earlier_words")), "earlier_place")
     common = F.size(F.array_intersect("words", "earlier_words"))
     similar = common >= F.lit(similarity) * (F.size("words") + F.size("earlier_words") - common) - 1e-9
@@ -87,11 +97,10 @@ def _similar_later_lines(keyed: DataFrame, firsts: DataFrame, similarity: float,
     """
     postings = firsts.select("place", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
     earliest = postings.groupBy("word").agg(F.min(F.struct("place", "size", "sketch", "at")).alias("one"), F.count("*").alias("lines"))
-    settled = _verified(keyed, _candidates(postings, earliest.where("lines > 1").select("word", "one.*"), similarity), similarity)
-    settled.write.parquet(f"{folder}/settled")
-    settled = keyed.sparkSession.read.schema(settled.schema).parquet(f"{folder}/settled")
+    first = _candidates(postings, earliest.where("lines > 1").select("word", "one.*"), similarity)
+    settled = _stored(_verified(keyed, first, similarity, f"{folder}/first"), f"{folder}/settled")
     left = postings.join(settled, "place", "left_anti")
-    return settled.unionAll(_verified(keyed, _candidates(left, postings, similarity), similarity))
+    return settled.unionAll(_verified(keyed, _candidates(left, postings, similarity), similarity, f"{folder}/second"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
@@ -104,7 +113,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     lines = _lines(keyed)
-    classes = F.lit(_frequency_classes(lines))
+    classes = F.lit(_frequency_classes(docs))
 
     def key(h: Column) -> Column:
         """Orders words from rare to frequent, and tells them apart."""
@@ -123,10 +132,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame
     )
     firsts = described.groupBy("high", "low").agg(F.min(F.struct("place", "size", "sketch", "prefix")).alias("one")).select("one.*")
     folder = work_dir(docs.sparkSession, "line-dedup")
-    firsts.write.parquet(f"{folder}/firsts")
-    firsts = docs.sparkSession.read.schema(firsts.schema).parquet(f"{folder}/firsts")
+    firsts = _stored(firsts, f"{folder}/firsts")
     kept = firsts.join(_similar_later_lines(keyed, firsts, similarity, folder), "place", "left_anti")
     kept = kept.groupBy(F.col("place.doc_key").alias("kept_key")).agg(F.collect_list("place.line_no").alias("kept_lines"))
+    kept = _stored(kept, f"{folder}/kept")
     whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("kept_key")).join(kept, "kept_key", "left")
 
     def rest(lines: Column) -> Column:
