@@ -26,8 +26,15 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(line, SPACES)), "")
 
 
+def _spaced(text: Column) -> Column:
+    """The text with a space for all white space but line feeds; plain replacements are far faster than a pattern."""
+    for space in "\t\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
+
+
 def _bucket(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(RARITY_BUCKETS)).cast("int")
+    return word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
 
 def _let(value: Column, body) -> Column:
@@ -41,21 +48,22 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _frequency_classes(docs: DataFrame) -> bytes:
-    """A byte for each hash bucket of words: four times the binary logarithm of how often its words occur."""
-    words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
+def _frequency_classes(docs: DataFrame) -> Column:
+    """An array with, for each hash bucket of words, four times the binary logarithm of how often its words occur."""
+    words = docs.select(F.explode(F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
-    classes = bytearray(RARITY_BUCKETS)
+    classes = [0] * RARITY_BUCKETS
     for row in counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("n"))).alias("class")).collect():  # at most RARITY_BUCKETS rows
         classes[row["bucket"]] = row["class"]
-    return bytes(classes)
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
     """Every line that has a word, with two hashes of its set of words and one of each word."""
-    lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(NOT_SPACE))
-    sets = lines.select("doc_id", "doc_key", "line_no", F.sort_array(_words(F.col("line"))).alias("words"))
-    return sets.select("doc_id", "doc_key", "line_no", F.xxhash64("words").alias("high"), F.xxhash64(F.lit(1), "words").alias("low"), F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    sets = lines.select("doc_id", "doc_key", "line_no", F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"))
+    return sets.select("doc_id", "doc_key", "line_no", F.xxhash64("hashes").alias("high"), F.xxhash64(F.lit(1), "hashes").alias("low"), "hashes")
 
 
 def _candidates(postings: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
@@ -113,12 +121,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     lines = _lines(keyed)
-    classes = F.lit(_frequency_classes(docs))
+    classes = _frequency_classes(docs)
 
     def key(h: Column) -> Column:
         """Orders words from rare to frequent, and tells them apart."""
-        frequency = F.ascii(F.substring(classes, _bucket(h) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(frequency, TOKEN_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
+        return F.shiftleft(F.get(classes, _bucket(h)), TOKEN_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
 
     n = F.size("hashes")
     has_neighbours = n >= F.lit(similarity) * (n + 1) - 1e-9  # a set that differs shares at most n of n + 1 words
