@@ -43,7 +43,7 @@ def _let(value: Column, body) -> Column:
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written once. Its size is known from then on, so joins with it are planned by it."""
+    """``df`` written once and read again."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -88,7 +88,7 @@ def _verified(keyed: DataFrame, pairs: DataFrame, similarity: float, folder: str
     wanted = places.groupBy(F.col("place.doc_key").alias("doc_key")).agg(F.collect_set("place.line_no").alias("line_nos"), F.first("place.doc_id").alias("doc_id"))
     wanted = _stored(wanted, f"{folder}/wanted")
     picked = _let(F.split("text", "\n"), lambda lines: F.transform("line_nos", lambda i: F.struct(i.alias("line_no"), _words(F.get(lines, i)).alias("words"))))
-    texts = keyed.select("doc_key", "text").join(wanted, "doc_key").select("doc_id", "doc_key", F.explode(picked).alias("one"))
+    texts = keyed.select("doc_key", "text").join(wanted.hint("merge"), "doc_key").select("doc_id", "doc_key", F.explode(picked).alias("one"))
     texts = texts.select(F.struct("doc_id", "doc_key", "one.line_no").alias("place"), "one.words").dropDuplicates(["place"])
     texts = _stored(texts, f"{folder}/lines")
     both = pairs.join(texts, "place").join(texts.select(F.col("place").alias("earlier_place"), F.col("words").alias("earlier_words")), "earlier_place")
@@ -143,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame
     kept = firsts.join(_similar_later_lines(keyed, firsts, similarity, folder), "place", "left_anti")
     kept = kept.groupBy(F.col("place.doc_key").alias("kept_key")).agg(F.collect_list("place.line_no").alias("kept_lines"))
     kept = _stored(kept, f"{folder}/kept")
-    whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("kept_key")).join(kept, "kept_key", "left")
+    whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("kept_key")).join(kept.hint("merge"), "kept_key", "left")
 
     def rest(lines: Column) -> Column:
         blank = F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike(NOT_SPACE), i)), lambda i: i.isNotNull())

@@ -91,19 +91,32 @@ def line_figures(text: str) -> tuple[np.ndarray, list[int]]:
     return np.array(rows, np.float64).reshape(-1, N_FIGURES), sizes
 
 
-def fit_line_labeller(documents: list[tuple[bool, np.ndarray]], epochs: int = 100, rate: float = 0.2, penalty: float = 1e-4) -> LineLabeller:
-    """Maximum likelihood by gradient steps; each document is (all its lines are content, figures of its lines)."""
-    longest = max(len(x) for _, x in documents)
-    figures = np.zeros((len(documents), longest, N_FIGURES))
-    there = np.zeros((len(documents), longest, 1))
-    for i, (_, x) in enumerate(documents):
-        figures[i, : len(x)], there[i, : len(x)] = x, 1
-    label = np.array([int(good) for good, _ in documents])
-    # Documents of the rarer kind weigh more, so both kinds count alike.
-    weight = ((len(label) / 2 / np.maximum(1, np.bincount(label, minlength=2)))[label] / there.sum())[:, None]
-    truth = np.eye(2)[label] * weight
-    true_figures = figures.sum(1).T @ truth
-    true_steps = np.diag((there.sum((1, 2)) - 1) @ truth)
+def spliced(documents: list[tuple[bool, np.ndarray]], seed: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pages joined from two documents each, as (label of each line, figures of the lines).
+
+    Only whole documents are marked good or poor. Joined at random, as many poor ones as good ones, they show the
+    labeller how long content and boilerplate last and what a change from one to the other looks like.
+    """
+    rng = np.random.default_rng(seed)
+    kinds = [[lines for good, lines in documents if good == kind] for kind in (False, True)]
+    pages = []
+    for _ in range(len(documents) // 2 + 1):
+        parts = [(kind, kinds[kind][rng.integers(len(kinds[kind]))]) for kind in rng.integers(2, size=2)]
+        pages.append((np.concatenate([np.full(len(lines), kind) for kind, lines in parts]), np.concatenate([lines for _, lines in parts])))
+    return pages
+
+
+def fit_line_labeller(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 100, rate: float = 0.2, penalty: float = 1e-4) -> LineLabeller:
+    """Maximum likelihood by gradient steps; each page is (1 or 0 for each line that is content or not, figures of its lines)."""
+    longest = max(len(x) for _, x in pages)
+    figures = np.zeros((len(pages), longest, N_FIGURES))
+    there = np.zeros((len(pages), longest, 1))
+    truth = np.zeros((len(pages), longest, 2))
+    for i, (labels, x) in enumerate(pages):
+        figures[i, : len(x)], there[i, : len(x)], truth[i, : len(x)] = x, 1, np.eye(2)[labels]
+    weight = 1 / there.sum()
+    true_figures = np.einsum("ptf,ptl->fl", figures, truth) * weight
+    true_steps = np.einsum("pta,ptb->ab", truth[:, :-1], truth[:, 1:]) * weight
     theta = np.zeros((N_FIGURES + 2, 2))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for epoch in range(1, epochs + 1):
@@ -112,7 +125,7 @@ def fit_line_labeller(documents: list[tuple[bool, np.ndarray]], epochs: int = 10
         for t in range(1, longest):
             ahead.append(np.where(there[:, t], _both(ahead[-1], steps) + emit[:, t], ahead[-1]))
         total = np.logaddexp(ahead[-1][:, :1], ahead[-1][:, 1:])
-        after, expected, pairs = np.zeros((len(label), 2)), np.zeros((N_FIGURES, 2)), np.zeros((2, 2))
+        after, expected, pairs = np.zeros((len(pages), 2)), np.zeros((N_FIGURES, 2)), np.zeros((2, 2))
         for t in range(longest - 1, -1, -1):
             share = weight * there[:, t]
             expected += figures[:, t].T @ (np.exp(ahead[t] + after - total) * share)
@@ -134,7 +147,8 @@ def _both(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
 def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_lines: int = 50) -> LineLabeller | None:
     """Fit the labeller on at most ``max_docs`` documents that ``labels.quality`` marks, chosen by a hash of doc_id.
 
-    A good document's lines are taken as content, a bad one's as boilerplate. Documents of more than ``max_lines``
+    A good document's lines are taken as content, a bad one's as boilerplate, and both are joined to pages that hold
+    either or both (:func:`spliced`). Documents of more than ``max_lines``
     lines are not used for training. Returns None where the labels don't show both kinds.
     """
     chosen = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
@@ -148,7 +162,7 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 3000
     rows = map_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["good", "text"], run, LINES).collect()  # at most max_docs rows
     if len({row.good for row in rows}) < 2:
         return None
-    return fit_line_labeller([(row.good, np.frombuffer(row.lines, "<f4").reshape(-1, N_FIGURES).astype(np.float64)) for row in sorted(rows)])
+    return fit_line_labeller(spliced([(row.good, np.frombuffer(row.lines, "<f4").reshape(-1, N_FIGURES).astype(np.float64)) for row in sorted(rows)]))
 
 
 def judge(text: str | None, labeller: LineLabeller | None, min_share: float = 0.5) -> dict:

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,11 @@ def test_text_counts_equal_plain_counts():
 def test_labeller_tells_junk_lines_from_content():
     good = ["The words of this line are plain and calm.\nSo are those of the next one here."] * 20
     junk = ["BUY!! NOW!! $$$ *** BUY!! NOW!!\n### *** CHEAP!! CHEAP!! ###"] * 20
-    labeller = quality.fit_line_labeller([(kind, quality.line_figures(t)[0]) for kind, texts in ((True, good), (False, junk)) for t in texts])
+    labeller = quality.fit_line_labeller(quality.spliced([(kind, quality.line_figures(t)[0]) for kind, texts in ((True, good), (False, junk)) for t in texts]))
+    page = labeller.label(quality.line_figures(f"{good[0]}\n{junk[0]}\n{good[1]}")[0])
+    counts = [len(quality.line_figures(t)[0]) for t in (good[0], junk[0], good[1])]
+    assert page == [1] * counts[0] + [0] * counts[1] + [1] * counts[2]
+    assert 0 < quality.judge(f"{good[0]}\n{junk[0]}", labeller)["content_share"] < 1
     assert set(labeller.label(quality.line_figures(good[0])[0])) == {1}
     assert set(labeller.label(quality.line_figures(junk[0])[0])) == {0}
     assert quality.judge(None, labeller)["kept"] is False
@@ -145,3 +150,15 @@ def test_links_to_scripts_are_kept_and_links_inside_scripts_are_not():
     page = b"""<!-- <a href=/no> --><script async src="/a>b.js">x = "<a href='/no'>"</script><script>y = "<img src=/no>"</script><noscript><img src=/i.png></noscript>"""
     metadata, _ = warc.derive(dict.fromkeys(("record_id", "target_uri", "date", "payload_digest")) | {"block": page})
     assert json.loads(metadata["block"])["links"] == [{"tag": "script", "url": "/a>b.js"}, {"tag": "img", "url": "/i.png"}]
+
+
+def test_viterbi_finds_the_best_of_all_labellings():
+    rng = np.random.default_rng(6)
+    for _ in range(100):
+        figures, labeller = rng.normal(size=(rng.integers(1, 8), quality.N_FIGURES)), quality.LineLabeller(rng.normal(size=(quality.N_FIGURES, 2)), 2 * rng.normal(size=(2, 2)))
+        scores = figures @ labeller.weights
+
+        def total(labels):
+            return sum(scores[i, label] for i, label in enumerate(labels)) + sum(labeller.steps[a, b] for a, b in pairwise(labels))
+
+        assert labeller.label(figures) == list(max(product((0, 1), repeat=len(figures)), key=total))
