@@ -35,17 +35,18 @@ class LineLabeller(NamedTuple):
 
     def label(self, figures: np.ndarray) -> list[int]:
         """The most likely labels of a document's lines (Viterbi)."""
+        if not len(figures):
+            return []
         (aa, ab), (ba, bb) = self.steps.tolist()
-        a = b = 0.0
+        (a, b), *others = (figures @ self.weights).tolist()
         back = []
-        for x, y in (figures @ self.weights).tolist():
+        for x, y in others:
             from_b, to_b = (b + ba > a + aa), (b + bb > a + ab)
             back.append((from_b, to_b))
             a, b = x + max(a + aa, b + ba), y + max(a + ab, b + bb)
-        label, labels = int(b > a), []
+        labels = [int(b > a)]
         for came in reversed(back):
-            labels.append(label)
-            label = int(came[label])
+            labels.append(int(came[labels[-1]]))
         return labels[::-1]
 
 
