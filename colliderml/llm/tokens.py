@@ -118,7 +118,7 @@ class Encoder:
         return [joined[start:end] for start, end in zip([0, *(cut + 4 for cut in cuts)], [*cuts, len(joined)], strict=True)]
 
 
-def encoded_documents(batches: Iterator[dict], path: str, end_id: int, group_chars: int = 4_000_000) -> Iterator[tuple[int | None, bytes]]:
+def encoded_documents(batches: Iterator[dict], path: str, end_id: int, group_chars: int = 1_000_000) -> Iterator[tuple[int | None, bytes]]:
     """Each document's doc_id and ids with ``end_id`` after them, encoded about ``group_chars`` characters at a time."""
     encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
     doc_ids, texts, size = [], [], 0

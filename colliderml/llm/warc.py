@@ -33,7 +33,8 @@ DERIVED = pa.schema([
     ("content_length", pa.int64()),
     ("block", pa.binary()),
 ])
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+# An svg element may close itself, and one that nothing closes hides no text after it.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<svg\b(?:[^<]|<(?!/?svg\b))*+</svg\s*>|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 #: Comments and what scripts and styles hold, without the opening tags, whose attributes may have ">" in quotes.
 UNLINKED = re.compile(r"""<!--.*?(?:-->|\Z)|(<(script|style)\b(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>).*?(?:</\2\s*>|\Z)""", re.I | re.S)
 BLOCKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|title|td|th|tr|ul)\b[^>]*>", re.I)

@@ -162,3 +162,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
             return sum(scores[i, label] for i, label in enumerate(labels)) + sum(labeller.steps[a, b] for a, b in pairwise(labels))
 
         assert labeller.label(figures) == list(max(product((0, 1), repeat=len(figures)), key=total))
+
+
+def test_text_after_an_svg_element_stays():
+    seen = [warc.UNSEEN.sub(" ", page) for page in ("a<svg width='1'/>b", "a<svg><path d='x'/><text>no</text></svg>b", "a<svg>b<p>c", "a<SCRIPT>x</script>b")]
+    assert seen == ["a b", "a b", "a<svg>b<p>c", "a b"]
