@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 SPARK_TYPES = {
     pa.int64(): "bigint",
     pa.int32(): "int",
+    pa.int16(): "smallint",
     pa.float64(): "double",
     pa.bool_(): "boolean",
     pa.string(): "string",

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colliderml.llm.arrow import map_rows
@@ -24,7 +24,7 @@ PERIOD = 21
 COVER = (3, 6, 7, 12, 14)  # every difference modulo 21 is that of two of these
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ANCHORS = pa.schema([("anchor", pa.int64()), ("doc_key", pa.int64()), ("place", pa.int32())])
-WINDOWS = pa.schema([("high", pa.int64()), ("low", pa.int32()), ("doc_key", pa.int64()), ("place", pa.int32())])
+WINDOWS = pa.schema([("high", pa.int64()), ("low", pa.int16()), ("doc_key", pa.int64()), ("place", pa.int32())])
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
@@ -54,13 +54,29 @@ def window_hashes(hashes: np.ndarray, width: int, base: int = BASES[0]) -> np.nd
 
 
 def _columns(parts: list[tuple], schema: pa.Schema) -> dict:
-    """One dict of columns out of (array, ..., doc_key, places) per document."""
+    """One dict of columns out of (hashes, ..., doc_key, places) per document, with repeats inside the batch settled.
+
+    The place of a hash that occurs twice in the batch is stored as its complement: it is known to repeat. Only the
+    first such row keeps the hash, for other batches to meet; the rest get one of their own. So a passage that a
+    large part of all documents share has one row per batch in its group, not one per document.
+    """
     if not parts:
         return {name: [] for name in schema.names}
-    *values, keys, places = zip(*parts, strict=True)
-    lengths = [len(p) for p in places]
-    columns = [*map(np.concatenate, values), np.repeat(np.array(keys, np.int64), lengths), np.concatenate(places).astype(np.int32)]
-    return dict(zip(schema.names, columns, strict=True))
+    *hashes, keys, places = zip(*parts, strict=True)
+    keys = np.repeat(np.array(keys, np.int64), [len(p) for p in places])
+    places = np.concatenate(places).astype(np.int32)
+    hashes = [np.concatenate(h) for h in hashes]
+    order = np.lexsort(hashes[::-1])
+    same = np.ones(max(0, len(order) - 1), bool)
+    for h in hashes:
+        same &= h[order[1:]] == h[order[:-1]]
+    later = order[1:][same]
+    places[later] = ~places[later]
+    first = order[:-1][same]
+    first = first[places[first] >= 0]
+    places[first] = ~places[first]
+    hashes[0][later] = keys[later] + later
+    return dict(zip(schema.names, [*hashes, keys, places], strict=True))
 
 
 def _anchors(width: int):
@@ -82,7 +98,7 @@ def _windows(window: int):
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             parts = []
-            for key, text, anchors in zip(batch["doc_key"], batch["text"], batch["anchors"], strict=True):
+            for key, text, anchors in zip(batch["doc_key"], batch["text"], batch["places"], strict=True):
                 hashes = word_hashes(text)
                 near = np.zeros(len(hashes) + 1, np.int64)
                 anchors = np.unique(anchors)
@@ -90,7 +106,7 @@ def _windows(window: int):
                 np.add.at(near, anchors + 1, -1)
                 places = np.flatnonzero(np.cumsum(near)[: max(0, len(hashes) - window + 1)])
                 high, low = (window_hashes(hashes, window, base)[places] for base in BASES)
-                parts.append((high.view(np.int64), (low >> np.uint64(32)).astype(np.uint32).view(np.int32), key, places))
+                parts.append((high.view(np.int64), (low >> np.uint64(48)).astype(np.uint16).view(np.int16), key, places))
             yield _columns(parts, WINDOWS)
 
     return run
@@ -115,10 +131,10 @@ def _remover(window: int):
     return run
 
 
-def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur more than once. Counts are summed before the shuffle, and the join can split a hot key."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    return rows.join(counts, keys)
+def _repeated(rows: DataFrame, hashes: list[str]) -> DataFrame:
+    """Per document, the places whose hashes occur more than once. Each row is shuffled once."""
+    counted = rows.withColumn("times", F.count("*").over(Window.partitionBy(*hashes))).where("times > 1 OR place < 0")
+    return counted.groupBy("doc_key").agg(F.collect_list(F.expr("IF(place < 0, ~place, place)")).alias("places"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -134,10 +150,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     folder = work_dir(spark, "repeated-passages")
     anchors = map_rows(keyed, ["doc_key", "text"], _anchors(window - PERIOD + 1), ANCHORS)
-    hits = _repeated(anchors, ["anchor"]).groupBy("doc_key").agg(F.collect_list("place").alias("anchors"))
-    hits.write.parquet(f"{folder}/anchors")
-    hits = spark.read.schema("doc_key bigint, anchors array<int>").parquet(f"{folder}/anchors")
-    near = keyed.join(hits, "doc_key")
-    windows = map_rows(near, ["doc_key", "text", "anchors"], _windows(window), WINDOWS)
-    places = _repeated(windows, ["high", "low"]).groupBy("doc_key").agg(F.collect_list("place").alias("places"))
-    return map_rows(keyed.join(places, "doc_key", "left"), ["doc_id", "text", "places"], _remover(window), KEPT)
+    _repeated(anchors, ["anchor"]).write.parquet(f"{folder}/anchors")
+    hits = spark.read.schema("doc_key bigint, places array<int>").parquet(f"{folder}/anchors")
+    # Both joins read the same columns of the documents, so Spark shuffles the texts once for both.
+    columns = ["doc_id", "text", "doc_key", "places"]
+    windows = map_rows(keyed.join(hits, "doc_key"), columns, _windows(window), WINDOWS)
+    return map_rows(keyed.join(_repeated(windows, ["high", "low"]), "doc_key", "left"), columns, _remover(window), KEPT)
