@@ -8,6 +8,7 @@ from colliderml.functions.columns import (
     clean_feature,
     clean_feature_array,
     clip,
+    count_missing,
     narrow_to_float,
     replace_non_finite,
     vector_to_list,
@@ -27,6 +28,7 @@ __all__ = [
     "clean_feature",
     "clean_feature_array",
     "clip",
+    "count_missing",
     "narrow_to_float",
     "replace_non_finite",
     "vector_to_list",

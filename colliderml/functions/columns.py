@@ -48,6 +48,11 @@ def valid_label(c: str | Column = LABEL) -> Column:
     return _col(c).isin(0.0, 1.0)
 
 
+def count_missing(features: list[str] = FEATURES) -> Column:
+    """How many features are null, NaN, infinite or beyond single precision."""
+    return sum((F.when(in_float32_range(f), 0).otherwise(1) for f in features), F.lit(0))
+
+
 def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
     """A row is usable for training: a 0/1 label and every feature finite within float range.
 
@@ -55,8 +60,7 @@ def valid_event(features: list[str] = FEATURES, label: str = LABEL) -> Column:
     comparison for the optimizer instead of dozens of conjuncts, whose
     constraint inference grows quickly in plans that join or reuse the rows.
     """
-    out_of_range = sum((F.when(in_float32_range(f), 0).otherwise(1) for f in features), F.lit(0))
-    return F.coalesce(valid_label(label) & (out_of_range == 0), F.lit(False))
+    return F.coalesce(valid_label(label) & (count_missing(features) == 0), F.lit(False))
 
 
 def narrow_to_float(c: str | Column) -> Column:
