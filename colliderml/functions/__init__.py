@@ -8,6 +8,7 @@ from colliderml.functions.columns import (
     clean_feature,
     clean_feature_array,
     clip,
+    count_features,
     count_missing,
     narrow_to_float,
     replace_non_finite,
@@ -28,6 +29,7 @@ __all__ = [
     "clean_feature",
     "clean_feature_array",
     "clip",
+    "count_features",
     "count_missing",
     "narrow_to_float",
     "replace_non_finite",

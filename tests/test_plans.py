@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from colliderml.functions import valid_event
+from colliderml.operators.events import failed_checks
 from colliderml.plans import collision_reports as cr
 from colliderml.plans import csv_reports
 from colliderml.plans import score_reports as sr
+from colliderml.sources import read_table
 
 
 def plan_of(df) -> str:
@@ -49,3 +52,11 @@ def test_reports_stay_in_the_jvm_and_partitioned(spark, sf_dir, fn):
         if "Window [" in line and "windowspecdefinition" in line:
             spec = line.split("windowspecdefinition(", 1)[1]
             assert not spec.startswith(("specifiedwindowframe", "_", "score")), line
+
+
+@pytest.mark.parametrize("check", [valid_event, failed_checks])
+def test_checks_of_all_features_can_be_compiled(spark, sf_dir, check):
+    checked = read_table(spark, sf_dir, "collisions").select("event_id", check().alias("found"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:\s*(\d+)", checked._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000  # the JVM interprets longer methods and never compiles them
