@@ -7,7 +7,9 @@ jobs choose and load a model from that table and train nothing.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,18 @@ def test_auc(model, prepared: PreparedFeatures, spark: SparkSession) -> float |
 
 
 def publish_tuned_models(spark: SparkSession, prepared: PreparedFeatures, out_dir: str, searches: dict = SEARCHES) -> DataFrame:
-    """Run each search, train its winner on the whole train split, save it with its scaling and list it."""
+    """Run all searches at a time, train each winner on the whole train split, save it with its scaling and list it."""
+
+    def winner_of(name: str) -> tuple[dict, float]:
+        estimator, axes, fraction, k, _ = searches[name]
+        results = search(spark, prepared, estimator(), axes, fraction, k, f"{out_dir}/searches/{name}")
+        return next((params, mean) for params, mean, best, _ in results if best)
+
+    with ThreadPool(len(searches)) as pool:  # samples are small: one search alone leaves cores idle
+        winners = pool.map(inheritable_thread_target(spark)(winner_of), searches)
     train = modeling.as_vectors(prepared.split(spark, "train").select(LABEL, "scaled_features"))
     rows = []
-    for name, (estimator, axes, fraction, k, trees) in searches.items():
-        results = search(spark, prepared, estimator(), axes, fraction, k, f"{out_dir}/searches/{name}")
-        params, cv_auc = next((params, mean) for params, mean, best, _ in results if best)
+    for (name, (estimator, *_, trees)), (params, cv_auc) in zip(searches.items(), winners, strict=True):
         winner = estimator()
         model = modeling.fit(winner, train, tuning.param_maps(winner, [params])[0])
         path = modeling.save_model(modeling.with_scaling(prepared.feature_model(), model), f"{out_dir}/models/{name}")

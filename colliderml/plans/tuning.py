@@ -9,6 +9,7 @@ sample and tested on the test sample.
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,15 @@ BOOSTED_AXES = {"maxDepth": [3, 5], "maxIter": [15]}
 
 
 def tuning_sample(spark: SparkSession, prepared: PreparedFeatures, split: str, fraction: float, k: int) -> DataFrame:
-    """The keyed sample of a split as model-input vectors, with its folds."""
+    """The keyed sample of a split as model-input vectors, with its folds.
+
+    Each partition of a tree fit keeps and sends statistics of every tree node, so the sample has its share of the
+    split's partitions, or one per core if that is more.
+    """
     rows = prepared.split(spark, split).select("event_id", LABEL, "scaled_features")
-    return modeling.as_vectors(sampling.assign_folds(sampling.keyed_sample(rows, fraction), k))
+    sample = modeling.as_vectors(sampling.assign_folds(sampling.keyed_sample(rows, fraction), k)).drop("scaled_features")
+    share = math.ceil(fraction * rows.rdd.getNumPartitions())
+    return sample.coalesce(max(share, spark.sparkContext.defaultParallelism))
 
 
 def search(spark: SparkSession, prepared: PreparedFeatures, estimator, axes: dict[str, list], fraction: float,

@@ -11,7 +11,7 @@ from colliderml.functions import FEATURES
 from colliderml.operators import modeling
 from colliderml.plans import baseline, metadata_reports, training, tuning
 from colliderml.plans import collision_reports as cr
-from colliderml.plans.features import prepared_features
+from colliderml.plans.features import PreparedFeatures, prepared_features
 from colliderml.sources import read_table
 
 
@@ -86,6 +86,24 @@ def test_search_refits_the_best_candidate_with_its_scaling(spark, sf_dir, scratc
     assert auc(scored["label"].to_numpy(), scored["score"].to_numpy()) == pytest.approx(best[3], abs=1e-9)
 
 
+def test_a_small_sample_is_not_spread_over_all_partitions_of_its_split(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(400).selectExpr("id AS event_id", "CAST(id % 2 AS double) AS label", "array(CAST(id AS double)) AS scaled_features", "'train' AS split")
+    rows.repartition(5 * cores).write.partitionBy("split").parquet(f"{scratch}/scaled")
+    prepared = PreparedFeatures(scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")  # one partition per file, as in a large table
+    try:
+        assert prepared.split(spark, "train").rdd.getNumPartitions() > cores
+        sample = tuning.tuning_sample(spark, prepared, "train", 0.5, 2)
+        whole = tuning.tuning_sample(spark, prepared, "train", 1.0, 2)
+        assert sample.rdd.getNumPartitions() < whole.rdd.getNumPartitions()
+        assert tuning.tuning_sample(spark, prepared, "train", 0.05, 2).rdd.getNumPartitions() == cores
+        assert whole.count() == 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_seeded_split_and_sample_have_their_shares(spark, sf_dir):
     valid = {row.event_id for row in cr.keyed_split_assignment(spark, sf_dir).collect()}
     split = cr.seeded_split_assignment(spark, sf_dir).toPandas()
