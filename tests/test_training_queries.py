@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from itertools import product
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from colliderml.functions import FEATURES
 from colliderml.operators import modeling
@@ -63,6 +65,20 @@ def test_baseline_figures_follow_from_its_samples(spark, sf_dir):
     assert row.accuracy == pytest.approx(((margins > 0) == test["label"]).mean(), abs=0.01)
 
 
+def test_models_to_compare_are_fitted_at_the_same_time(spark, sf_dir, scratch):
+    both_fitting = Barrier(2)
+
+    class Waiting(LogisticRegression):
+        def fit(self, dataset, params=None):
+            both_fitting.wait(timeout=60)
+            return super().fit(dataset, params)
+
+    estimators = {name: Waiting(maxIter=n) for name, n in {"short": 1, "long": 5}.items()}
+    trained = training.train_and_compare(spark, prepared_features(spark, sf_dir), scratch, estimators)
+    assert {row.model for row in trained.leaderboard(spark).collect()} == {"short", "long"}
+    assert modeling.load_model(trained.model_path("long")).stages[-1].getMaxIter() == 5
+
+
 def test_forest_scores_are_votes_of_twenty_trees(spark, sf_dir):
     found = training.forest_test_scores(spark, sf_dir).toPandas()
     labels = prepared_features(spark, sf_dir).split(spark, "test").select("event_id", "label").toPandas()
